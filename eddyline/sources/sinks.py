@@ -24,7 +24,8 @@ def write_delimited(df: DataFrame, path: str, sep: str, *, files: int | None = N
                     mode: str = "overwrite") -> None:
     """Delimited text files; ``sep`` may be several characters (e.g. ``" | "``)."""
     out = df.repartition(files) if files else df
-    out.write.mode(mode).option("sep", sep).option("nullValue", "").csv(path)
+    (out.write.mode(mode).option("sep", sep).option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_stream_batches(df: DataFrame, path: str, checkpoint: str, *, fmt: str = "parquet",
