@@ -40,8 +40,8 @@ def user_action_group_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 USER_ACTION_GROUP_SUMMARY_SQL = """
-SELECT user_id, count(*) AS actions, arg_min(action, (ts_ms, action_id)) AS first_action,
-       arg_max(action, (ts_ms, action_id)) AS last_action, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms,
+SELECT user_id, count(*) AS actions, arg_min_null(action, (ts_ms, action_id)) AS first_action,
+       arg_max_null(action, (ts_ms, action_id)) AS last_action, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms,
        count(DISTINCT action) AS distinct_actions
 FROM (SELECT DISTINCT * FROM user_actions) GROUP BY user_id
 """
