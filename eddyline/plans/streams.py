@@ -18,6 +18,7 @@ from eddyline.functions.text import tokens
 from eddyline.session import work_dir
 from eddyline.sources.clients import (FolderDeliveryClient, FolderHashClient, deliver_in_groups,
                                       read_hash)
+from eddyline.sources.topic import encode_word_message, subscribe
 from eddyline.streaming.processors import CountWindowAverage, HeatPatterns, RunningTotal
 from eddyline.streaming.replay import (part_bounds, replay_source, run_to_end, stage_end_marker,
                                        stage_parts, use_rocksdb_state)
@@ -31,6 +32,7 @@ RACK_ALERT_STREAM_RESUMED_SQL = racks.RACK_HEAT_ALERTS_SQL
 LATEST_GRADE_UPSERT_SQL = feeds.LATEST_GRADE_UPSERT_SQL
 WINDOWED_STREAM_WORD_COUNT_SQL = lines.WINDOWED_STREAM_WORD_COUNT_SQL
 TOPIC_MESSAGE_RELAY_STREAM_SQL = words.TOPIC_MESSAGE_RELAY_SQL
+TOPIC_WORD_RUNNING_TOTAL_STREAM_SQL = words.TOPIC_WORD_RUNNING_TOTAL_SQL
 ORDER_ROWS_INSERT_INTO_SINK_SQL = "SELECT DISTINCT order_id, user_id, amount FROM order_events"
 ORDER_STREAM_SQL_VIEW_SQL = """
 SELECT lower(trim(product)) AS product, count(*) AS orders, count(DISTINCT user_id) AS users,
@@ -251,6 +253,41 @@ def topic_message_relay_stream(spark: SparkSession, folder: str, source_topic: s
     return spark.read.parquet(replay.out).select("partition", "msg_offset", "value")
 
 
+TOTALS_OUTPUT = "partition int, msg_offset long, word string, timestamp long, total long"
+
+
+def word_running_totals(records: DataFrame, topic: str = "wordfreq.main", start_offsets=5) -> DataFrame:
+    """Running frequency total per word over a (stream or batch) topic subscription.
+
+    Messages are decoded, those with a non-whole frequency or time are dropped, and each
+    word's total is kept in state, updated in arrival order (publish time, partition,
+    offset). Each output row carries ``value``, the ``word,total,timestamp`` record to
+    publish.
+    """
+    sub = subscribe(records, topics=[topic], start_offsets=start_offsets)
+    dec = words.decoded(sub, "bigint").filter(F.col("frequency").isNotNull() & F.col("timestamp").isNotNull())
+    out = dec.groupBy("word").transformWithStateInPandas(
+        statefulProcessor=RunningTotal(order=["publish_ts", "partition", "msg_offset"], value="frequency",
+                                       carry=["partition", "msg_offset", "word", "timestamp"]),
+        outputStructType=TOTALS_OUTPUT, outputMode="Append", timeMode="None")
+    return out.withColumn("value", encode_word_message(F.col("word"), F.col("total"), F.col("timestamp")))
+
+
+def topic_word_running_total_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The running-total job over the recorded topic, stopped midway and resumed.
+
+    Returns what it published: partition, offset, word, total, timestamp.
+    """
+    use_rocksdb_state(spark)
+    replay = Replay(spark, read_table(spark, folder, "word_messages"), "publish_ts", "topic-running-total")
+
+    def start(stream: DataFrame):
+        return _to_files(word_running_totals(stream).withColumn("topic", F.lit("wordresu")), replay)
+
+    replay.in_two_runs(start)
+    return spark.read.parquet(replay.out).select("partition", "msg_offset", "word", "total", "timestamp")
+
+
 def order_rows_insert_into_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders appended, by position, to a registered ``(user, amout)`` sink table.
 

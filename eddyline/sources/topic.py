@@ -7,8 +7,6 @@ DataFrame that the same decoding and keyed operators consume.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,15 +99,15 @@ def encode_word_message(word: Column, frequency: Column, timestamp: Column) -> C
     return F.encode(F.concat_ws(",", word, frequency.cast("string"), timestamp.cast("string")), "UTF-8")
 
 
-def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str):
-    """Publish a stream's ``value`` column to a topic (needs the Kafka connector)."""
-    return (df.select("value").writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers).option("topic", topic)
-            .option("checkpointLocation", checkpoint).start())
-
+def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str, trigger: str | None = None):
+    """Publish a stream's ``value`` column to a topic (needs the Kafka connector).
 
-def topic_pattern_regex(glob_like: str) -> str:
-    """Topic regex for a prefix such as ``wordfreq.*`` where ``.`` is literal."""
-    if glob_like.endswith(".*"):
-        return re.escape(glob_like[:-2]) + r"\..*"
-    return glob_like
+    ``trigger`` is the micro-batch interval, which is also how often the checkpoint of
+    state and source offsets is committed.
+    """
+    w = (df.select("value").writeStream.format("kafka")
+         .option("kafka.bootstrap.servers", servers).option("topic", topic)
+         .option("checkpointLocation", checkpoint))
+    if trigger:
+        w = w.trigger(processingTime=trigger)
+    return w.start()
