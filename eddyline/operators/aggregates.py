@@ -35,3 +35,13 @@ def combine_then_reduce(df: DataFrame, keys: Sequence[str], combiner: Callable,
     partial row per key it saw; ``merge`` combines those partial rows.
     """
     return df.mapInPandas(combiner, combined_schema).groupBy(*keys).agg(*merge)
+
+
+def group_reduce(df: DataFrame, keys: Sequence[str], fn: Callable, schema: str) -> DataFrame:
+    """Hand each whole group to a pandas function that emits any number of rows.
+
+    The whole group is held by one task, so use it only where groups are bounded (a
+    window, a session); for unbounded groups express the work as mergeable aggregates
+    or :func:`combine_then_reduce`.
+    """
+    return df.groupBy(*keys).applyInPandas(fn, schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.operators import windows
+from eddyline.operators import relational, windows
 from eddyline.operators.sequence import keyed_prefix
 from eddyline.plans.common import ms_ts, us_ts
 from eddyline.sources.topic import decode_word_message, subscribe, tail_from_latest
@@ -189,13 +189,13 @@ def word_stream_connect(spark: SparkSession, folder: str) -> DataFrame:
 
     m = complete_messages(messages(spark, folder))
     lines = parse_timed(read_table(spark, folder, "text_lines"))
-    return m.select(
+    from_messages = [
         F.lit("message").alias("origin"),
         F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("msg_offset").cast("string")).alias("ref"),
-        "word", F.col("frequency").alias("n"), F.timestamp_millis("timestamp").alias("event_ts"),
-    ).unionByName(lines.select(
-        F.lit("line").alias("origin"), F.col("line_id").cast("string").alias("ref"), "word",
-        F.col("n").cast("bigint").alias("n"), "event_ts"))
+        "word", F.col("frequency").alias("n"), F.timestamp_millis("timestamp").alias("event_ts")]
+    from_lines = [F.lit("line").alias("origin"), F.col("line_id").cast("string").alias("ref"), "word",
+                  F.col("n").cast("bigint").alias("n"), "event_ts"]
+    return relational.connect_map(m, from_messages, lines, from_lines)
 
 
 WORD_STREAM_CONNECT_SQL = f"""
