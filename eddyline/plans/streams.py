@@ -44,7 +44,7 @@ FROM (SELECT DISTINCT * FROM order_events) WHERE product IS NOT NULL GROUP BY lo
 class Replay:
     """A table staged as ordered stream files, with a checkpoint and an output folder."""
 
-    def __init__(self, spark: SparkSession, table: DataFrame, order_col: str, name: str, parts: int = 4):
+    def __init__(self, spark: SparkSession, table: DataFrame, order_col: str, name: str, parts: int = 2):
         self.spark, self.table, self.order_col, self.parts = spark, table, order_col, parts
         self.base = work_dir(spark, name)
         self.source, self.out, self.checkpoint = f"{self.base}/source", f"{self.base}/out", f"{self.base}/checkpoint"

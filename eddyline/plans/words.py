@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eddyline.operators import relational, windows
 from eddyline.operators.sequence import keyed_prefix
 from eddyline.plans.common import ms_ts, us_ts
-from eddyline.sources.topic import decode_word_message, subscribe, tail_from_latest
+from eddyline.sources.topic import fields_of_message, message_fields, subscribe, tail_from_latest
 from eddyline.tables import read_table
 
 
@@ -23,9 +23,12 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decoded(df: DataFrame, freq_type: str = "int") -> DataFrame:
-    """Messages with ``word``, ``frequency``, ``timestamp`` and ``short`` decoded."""
-    return df.withColumn("_d", decode_word_message(F.col("value"), freq_type)).select(
-        *[c for c in df.columns], "_d.word", "_d.frequency", "_d.timestamp", "_d.short")
+    """Messages with ``word``, ``frequency``, ``timestamp`` and ``short`` decoded.
+
+    The message is split once into a column that every decoded field reads.
+    """
+    split = df.select(*df.columns, message_fields(F.col("value")).alias("_parts"))
+    return split.select(*df.columns, *fields_of_message(F.col("_parts"), freq_type))
 
 
 def word_message_decode(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,12 +38,15 @@ def plain_fields(line: Column, sep: str = ",") -> Column:
 
 
 def java_split(line: Column, sep: str = ",") -> Column:
-    """Split the way ``String.split`` does: trailing empty fields are dropped."""
-    parts = F.split(line, _escape(sep), -1)
-    # drop trailing empty strings: keep up to the last non-empty element
-    keep = F.array_position(F.reverse(F.transform(parts, lambda x: x != F.lit(""))), True)
-    return F.when(keep == 0, F.array().cast("array<string>")).otherwise(
-        F.slice(parts, 1, F.size(parts) - keep + 1))
+    """Split the way ``String.split`` does: trailing empty fields are dropped.
+
+    Stripping trailing separators first gives the same fields without any lambda, so the
+    expression stays eligible for code generation and common-subexpression elimination.
+    (A line made only of separators gives one empty field instead of none; both have
+    fewer fields than any record.)
+    """
+    esc = _escape(sep)
+    return F.split(F.regexp_replace(line, f"(?:{esc})+$", ""), esc, -1)
 
 
 def _escape(sep: str) -> str:

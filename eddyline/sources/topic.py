@@ -75,23 +75,32 @@ def message_text(value: Column) -> Column:
     return F.decode(value, "UTF-8")
 
 
-def decode_word_message(value: Column, freq_type: str = "int") -> Column:
-    """Decode one ``word,frequency,timestamp`` message into a struct.
+def message_fields(value: Column) -> Column:
+    """The fields of a message: UTF-8 text split on ',' as ``String.split`` splits."""
+    return java_split(F.coalesce(message_text(value), F.lit("")), ",")
+
+
+def fields_of_message(parts: Column, freq_type: str = "int") -> list[Column]:
+    """``word``, ``frequency``, ``timestamp`` and ``short`` from a message's fields.
 
-    Fields are split the way Java's ``String.split`` splits (trailing empty fields
-    dropped). With fewer than three fields, including empty and null values, the
-    result is the sentinel ``("", 0, 0)`` with ``short = true``. Otherwise ``word``
-    is field 1 as written, and ``frequency`` / ``timestamp`` are fields 2 and 3 as
-    whole numbers, null when they are not. Extra fields are ignored.
+    With fewer than three fields, including empty and null values, the result is the
+    sentinel ``("", 0, 0)`` with ``short = true``. Otherwise ``word`` is field 1 as
+    written, and ``frequency`` / ``timestamp`` are fields 2 and 3 as whole numbers,
+    null when they are not. Extra fields are ignored.
     """
-    parts = java_split(F.coalesce(message_text(value), F.lit("")), ",")
     short = F.size(parts) < 3
-    return F.struct(
+    return [
         F.when(short, F.lit("")).otherwise(F.get(parts, 0)).alias("word"),
         F.when(short, F.lit(0).cast(freq_type)).otherwise(whole_number(F.get(parts, 1), freq_type)).alias("frequency"),
         F.when(short, F.lit(0).cast("bigint")).otherwise(whole_number(F.get(parts, 2), "bigint")).alias("timestamp"),
         short.alias("short"),
-    )
+    ]
+
+
+def decode_word_message(value: Column, freq_type: str = "int") -> Column:
+    """Decode one ``word,frequency,timestamp`` message into a struct (see
+    :func:`fields_of_message`)."""
+    return F.struct(*fields_of_message(message_fields(value), freq_type))
 
 
 def encode_word_message(word: Column, frequency: Column, timestamp: Column) -> Column:
