@@ -15,12 +15,14 @@ column, of bounded size across all keys together. Work runs per ``(key, block)``
   across the boundary.
 
 The block width comes from one small aggregate (min, max and row count of the order
-column). When the whole input fits one block the plain window is used.
+column), computed once per chain of operators over the same rows and passed along as
+:class:`BlockStats`. When the whole input fits one block the plain window is used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,20 +61,41 @@ def rows_per_block_for(df: DataFrame, rows_per_block: int | None) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_BLOCK
 
 
-def block_of(df: DataFrame, order: Sequence[ColumnLike],
-             rows_per_block: int | None = None) -> tuple[Column, int]:
+@dataclass(frozen=True)
+class BlockStats:
+    """Range and row count of a primary order column, used to size blocks."""
+
+    lo: int | None
+    hi: int | None
+    rows: int
+
+
+def block_stats(df: DataFrame, order_col: ColumnLike) -> BlockStats:
+    """One small aggregate over the order column (min, max, row count).
+
+    Compute it once per chain of ordered operators over the same rows and pass it to
+    each of them; an upper bound of the rows (e.g. before de-duplication) is fine.
+    """
+    o = _as_number(df, order_col)
+    row = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    return BlockStats(None if row["lo"] is None else int(row["lo"]),
+                      None if row["hi"] is None else int(row["hi"]), int(row["n"]))
+
+
+def block_of(df: DataFrame, order: Sequence[ColumnLike], rows_per_block: int | None = None,
+             stats: BlockStats | None = None) -> tuple[Column, int]:
     """Block number column (monotone in the primary order value) and the block count."""
     rpb = rows_per_block_for(df, rows_per_block)
-    o = _as_number(df, order[0])
-    row = df.agg(F.min(o).alias("lo"), F.max(o).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None or n <= rpb:
+    st = stats or block_stats(df, order[0])
+    if st.lo is None or st.rows <= rpb:
         return F.lit(0).cast("long"), 1
-    blocks = -(-n // rpb)
-    width = max(1, -(-(int(hi) - int(lo) + 1) // blocks))
-    expr = F.floor((o - F.lit(int(lo))) / F.lit(float(width))).cast("long")
-    # rows without an order value sort last, in a block of their own
+    blocks = -(-st.rows // rpb)
+    width = max(1, -(-(st.hi - st.lo + 1) // blocks))
+    o = _as_number(df, order[0])
+    expr = F.floor((o - F.lit(st.lo)) / F.lit(float(width))).cast("long")
+    # rows without an order value sort last, in a block of their own; values outside
+    # the measured range (when stats came from another frame) are clamped
+    expr = F.least(F.greatest(expr, F.lit(0).cast("long")), F.lit(blocks - 1).cast("long"))
     return F.coalesce(expr, F.lit(blocks).cast("long")), blocks + 1
 
 
@@ -90,7 +113,7 @@ _PREFIX_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
                  values: dict[str, tuple[str, Column]], *, inclusive: bool = True,
-                 rows_per_block: int | None = None) -> DataFrame:
+                 rows_per_block: int | None = None, stats: BlockStats | None = None) -> DataFrame:
     """Add a running aggregate per key in ``order``.
 
     ``values`` maps an output name to ``(how, expression)`` with ``how`` one of
@@ -100,7 +123,7 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]
     """
     keys = list(keys)
     order_cols = [_col(c) for c in order]
-    blk, nblocks = block_of(df, order, rows_per_block)
+    blk, nblocks = block_of(df, order, rows_per_block, stats)
     end = Window.currentRow if inclusive else -1
 
     def frame_value(how: str, e: Column, w) -> Column:
@@ -135,16 +158,16 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]
 
 
 def keyed_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
-                     name: str = "rn", rows_per_block: int | None = None) -> DataFrame:
+                     name: str = "rn", rows_per_block: int | None = None,
+                     stats: BlockStats | None = None) -> DataFrame:
     """1-based position of each row within its key, in ``order``."""
-    out = keyed_prefix(df, keys, order, {name: ("sum", F.lit(1).cast("long"))},
-                       rows_per_block=rows_per_block)
-    return out
+    return keyed_prefix(df, keys, order, {name: ("sum", F.lit(1).cast("long"))},
+                        rows_per_block=rows_per_block, stats=stats)
 
 
 def keyed_lags(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
                cols: Sequence[str], k: int = 1, *,
-               rows_per_block: int | None = None) -> DataFrame:
+               rows_per_block: int | None = None, stats: BlockStats | None = None) -> DataFrame:
     """Add ``lag{j}_{c}``: column ``c`` of the ``j``-th previous row of the same key.
 
     ``j`` runs from 1 to ``k``; a row with fewer than ``j`` predecessors gets null.
@@ -152,7 +175,7 @@ def keyed_lags(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
     """
     keys, cols = list(keys), list(cols)
     order_cols = [_col(c) for c in order]
-    blk, nblocks = block_of(df, order, rows_per_block)
+    blk, nblocks = block_of(df, order, rows_per_block, stats)
     names = {(c, j): f"lag{j}_{c}" for j in range(1, k + 1) for c in cols}
 
     if nblocks == 1:

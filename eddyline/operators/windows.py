@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddyline.operators.sequence import keyed_lags, keyed_prefix
+from eddyline.operators.sequence import BlockStats, block_stats, keyed_lags, keyed_prefix
 
 def one_ms() -> Column:
     return F.expr("INTERVAL 1 MILLISECOND")
@@ -56,18 +56,20 @@ def slide(df: DataFrame, keys: Sequence[str], ts: str | Column, size: str, every
 
 def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
                  tiebreak: Sequence[str], aggs: Sequence[Column], *,
-                 rows_per_block: int | None = None) -> DataFrame:
+                 rows_per_block: int | None = None, stats: BlockStats | None = None) -> DataFrame:
     """Sessions per key: maximal runs of rows each at most ``gap_us`` after the previous.
 
     Rows exactly one gap apart share a session. Output: keys, ``session_start`` (first
     time), ``session_end`` (last time + gap) and the aggregates.
     """
     order = [ts, *tiebreak]
+    stats = stats or block_stats(df, ts)
     d = df.withColumn("_t", F.unix_micros(F.col(ts)))
-    d = keyed_lags(d, keys, order, ["_t"], 1, rows_per_block=rows_per_block)
+    d = keyed_lags(d, keys, order, ["_t"], 1, rows_per_block=rows_per_block, stats=stats)
     d = d.withColumn("_start", F.when(F.col("lag1__t").isNull() |
                                       (F.col("_t") - F.col("lag1__t") > F.lit(gap_us)), 1).otherwise(0))
-    d = keyed_prefix(d, keys, order, {"_sid": ("sum", F.col("_start"))}, rows_per_block=rows_per_block)
+    d = keyed_prefix(d, keys, order, {"_sid": ("sum", F.col("_start"))}, rows_per_block=rows_per_block,
+                     stats=stats)
     g = d.groupBy(*keys, "_sid").agg(F.min(ts).alias("session_start"),
                                      F.max("_t").alias("_last"), *aggs)
     out = g.withColumn("session_end", F.timestamp_micros(F.col("_last") + F.lit(gap_us)))
@@ -77,7 +79,7 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
 
 def dynamic_gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, end: str,
                          tiebreak: Sequence[str], aggs: Sequence[Column], *,
-                         rows_per_block: int | None = None) -> DataFrame:
+                         rows_per_block: int | None = None, stats: BlockStats | None = None) -> DataFrame:
     """Sessions where each row covers ``[ts, end)`` with its own gap.
 
     Ranges that overlap or touch merge. A row opens a new session when it starts after
@@ -85,10 +87,12 @@ def dynamic_gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, end: str,
     previous row's end).
     """
     order = [ts, *tiebreak]
+    stats = stats or block_stats(df, ts)
     d = keyed_prefix(df, keys, order, {"_reach": ("max", F.col(end))}, inclusive=False,
-                     rows_per_block=rows_per_block)
+                     rows_per_block=rows_per_block, stats=stats)
     d = d.withColumn("_start", F.when(F.col("_reach").isNull() | (F.col(ts) > F.col("_reach")), 1).otherwise(0))
-    d = keyed_prefix(d, keys, order, {"_sid": ("sum", F.col("_start"))}, rows_per_block=rows_per_block)
+    d = keyed_prefix(d, keys, order, {"_sid": ("sum", F.col("_start"))}, rows_per_block=rows_per_block,
+                     stats=stats)
     g = d.groupBy(*keys, "_sid").agg(F.min(ts).alias("session_start"),
                                      F.max(end).alias("session_end"), *aggs)
     return g.drop("_sid")

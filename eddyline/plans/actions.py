@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.operators import patterns, windows
-from eddyline.plans.common import once
+from eddyline.plans.common import once, table_stats
 
 
 def actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,10 +50,11 @@ FROM (SELECT DISTINCT * FROM user_actions) GROUP BY user_id
 def user_action_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user sessions with a 30 s gap, counting actions, logins and payments."""
     df = actions(spark, folder).withColumn("ts", F.timestamp_millis("ts_ms"))
+    stats = table_stats(spark, folder, "user_actions", "ts", lambda d: d.withColumn("ts", F.timestamp_millis("ts_ms")))
     return windows.gap_sessions(df, ["user_id"], "ts", 30_000_000, ["action_id"], [
         F.count(F.lit(1)).alias("actions"),
         F.count(F.when(normalized() == "login", 1)).alias("logins"),
-        F.count(F.when(normalized() == "pay", 1)).alias("payments")])
+        F.count(F.when(normalized() == "pay", 1)).alias("payments")], stats=stats)
 
 
 USER_ACTION_SESSIONS_SQL = """
@@ -71,7 +72,7 @@ FROM g GROUP BY user_id, sid
 
 def login_runs(spark: SparkSession, folder: str, n: int, within_ms: int | None) -> DataFrame:
     m = patterns.repeated(logins(spark, folder), ["user_id"], ["ts_ms", "action_id"], "ts_ms", n,
-                          ["action_id", "ts_ms"], within_ms)
+                          ["action_id", "ts_ms"], within_ms, stats=table_stats(spark, folder, "user_actions", "ts_ms"))
     k = n - 1
     first_id = F.col(f"lag{k}_action_id") if k else F.col("action_id")
     first_ms = F.col(f"lag{k}_ts_ms") if k else F.col("ts_ms")

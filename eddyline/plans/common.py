@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddyline.operators.sequence import BlockStats, block_stats
 from eddyline.tables import read_table
 
 
@@ -39,3 +40,18 @@ def timed_orders(spark: SparkSession, folder: str) -> DataFrame:
     return (read_table(spark, folder, "order_events").filter(F.col("ts_ms").isNotNull())
             .dropDuplicates(["order_id"])
             .withColumn("rowtime", F.timestamp_millis("ts_ms")))
+
+
+def table_stats(spark: SparkSession, folder: str, table: str, order_col: str,
+                derive=None) -> BlockStats:
+    """Block sizing from the raw table (before de-duplication, an upper bound of rows).
+
+    ``derive`` maps the raw table to the frame holding ``order_col`` when the order
+    column is computed (for example a timestamp from epoch milliseconds).
+    """
+    df = read_table(spark, folder, table)
+    return block_stats(derive(df) if derive else df, order_col)
+
+
+def rowtime_of(df: DataFrame) -> DataFrame:
+    return df.withColumn("rowtime", F.timestamp_millis("ts_ms"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eddyline.operators import relational, windows
 from eddyline.operators.keyed import first_per_key
 from eddyline.operators.sequence import keyed_lags, keyed_prefix
-from eddyline.plans.common import ms_ts, orders, timed_orders
+from eddyline.plans.common import ms_ts, orders, rowtime_of, table_stats, timed_orders
 from eddyline.tables import read_table
 
 ORDERS_ONCE = "(SELECT DISTINCT * FROM order_events)"
@@ -143,9 +143,11 @@ def order_dynamic_sessions(spark: SparkSession, folder: str) -> DataFrame:
     gap_ms = F.when(F.col("amount").isNull() | (F.col("amount") < 1), F.lit(1000)).otherwise(
         F.col("amount").cast("bigint") * 1000)
     df = df.withColumn("_end", F.timestamp_millis(F.col("ts_ms") + gap_ms))
+    stats = table_stats(spark, folder, "order_events", "rowtime", rowtime_of)
     return windows.dynamic_gap_sessions(
         df, ["user_id"], "rowtime", "_end", ["order_id"],
-        [F.count(F.lit(1)).alias("orders"), F.sum(F.col("amount").cast("bigint")).alias("amount_sum")]
+        [F.count(F.lit(1)).alias("orders"), F.sum(F.col("amount").cast("bigint")).alias("amount_sum")],
+        stats=stats
     ).select("user_id", "session_start", "session_end", "orders", "amount_sum")
 
 
@@ -172,7 +174,7 @@ def order_cumulative_totals(spark: SparkSession, folder: str) -> DataFrame:
         "_s": ("sum", F.col("amount").cast("bigint")),
         "_n": ("sum", F.when(F.col("amount").isNotNull(), 1).otherwise(0).cast("bigint")),
         "product_count": ("sum", F.when(F.col("product").isNotNull(), 1).otherwise(0).cast("bigint")),
-    })
+    }, stats=table_stats(spark, folder, "order_events", "ts_ms"))
     return out.select("order_id", "user_id", F.when(F.col("_n") > 0, F.col("_s")).alias("amount_sum"),
                       "product_count")
 
@@ -188,7 +190,8 @@ WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, order_id ROWS UNBOUNDED PRECED
 def order_recent_rows_totals(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:
     """Each order with its user's amount sum and product count over it and the 5 before."""
     df = timed_orders(spark, folder).withColumn("_a", F.col("amount").cast("bigint"))
-    d = keyed_lags(df, ["user_id"], ["ts_ms", "order_id"], ["_a", "product"], rows)
+    d = keyed_lags(df, ["user_id"], ["ts_ms", "order_id"], ["_a", "product"], rows,
+                   stats=table_stats(spark, folder, "order_events", "ts_ms"))
     amounts = [F.col("_a")] + [F.col(f"lag{j}__a") for j in range(1, rows + 1)]
     products = [F.col("product")] + [F.col(f"lag{j}_product") for j in range(1, rows + 1)]
     amount_sum = F.aggregate(F.array(*amounts), F.lit(None).cast("bigint"),
@@ -215,7 +218,7 @@ def order_retract_changelog(spark: SparkSession, folder: str) -> DataFrame:
     d = keyed_prefix(df, ["user_id"], ["order_id"], {
         "orders": ("sum", F.lit(1).cast("bigint")),
         "amount_sum": ("sum", F.col("amount").cast("bigint")),
-    })
+    }, stats=table_stats(spark, folder, "order_events", "order_id"))
     add = F.struct(F.lit(True).alias("is_add"), F.col("orders"), F.col("amount_sum"))
     retract = F.struct(F.lit(False).alias("is_add"), (F.col("orders") - 1).alias("orders"),
                        (F.col("amount_sum") - F.coalesce(F.col("amount").cast("bigint"), F.lit(0))).alias("amount_sum"))

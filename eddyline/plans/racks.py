@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.operators import eventtime, patterns, windows
-from eddyline.plans.common import us_ts
+from eddyline.operators.sequence import BlockStats, keyed_lags
+from eddyline.plans.common import table_stats, us_ts
 from eddyline.tables import read_table
 
 SECOND_US = 1_000_000
@@ -31,7 +32,7 @@ def is_temperature(kind: str = "kind"):
 
 
 def heat_warnings(df: DataFrame, time_col: str = "arrival_ts", threshold: float = 100.0,
-                  within_us: int = 10 * SECOND_US) -> DataFrame:
+                  within_us: int = 10 * SECOND_US, stats: BlockStats | None = None) -> DataFrame:
     """Pairs of consecutive readings of a rack, both temperatures at or above ``threshold``.
 
     Readings are ordered by (``time_col``, ``reading_id``) over all kinds, so a power
@@ -40,18 +41,22 @@ def heat_warnings(df: DataFrame, time_col: str = "arrival_ts", threshold: float
     d = df.filter(F.col("kind").isNotNull())
     hot = is_temperature() & (F.col("temperature") >= threshold)
     pairs = patterns.consecutive_pairs(d, ["rack_id"], [time_col, "reading_id"], time_col, hot,
-                                       within_us, ["reading_id", "temperature"])
+                                       within_us, ["reading_id", "temperature"], stats=stats)
     return pairs.select("rack_id", F.col("lag1_reading_id").alias("first_id"),
                         F.col("reading_id").alias("second_id"), F.col(time_col).alias("warning_ts"),
                         ((F.col("lag1_temperature") + F.col("temperature")) / 2).alias("mean_temperature"))
 
 
-def heat_alerts(warnings: DataFrame, within_us: int = 20 * SECOND_US) -> DataFrame:
-    """Pairs of consecutive warnings of a rack less than ``within_us`` apart, the second hotter."""
-    w = warnings.withColumn("_t", F.unix_micros("warning_ts"))
-    from eddyline.operators.sequence import keyed_lags
+def heat_alerts(warnings: DataFrame, within_us: int = 20 * SECOND_US,
+                stats: BlockStats | None = None) -> DataFrame:
+    """Pairs of consecutive warnings of a rack less than ``within_us`` apart, the second hotter.
 
-    d = keyed_lags(w, ["rack_id"], ["warning_ts", "second_id"], ["second_id", "mean_temperature", "_t"], 1)
+    ``stats`` may be those of the readings the warnings came from (their times lie in
+    the readings' range and they are fewer), which avoids sizing the warnings anew.
+    """
+    w = warnings.withColumn("_t", F.unix_micros("warning_ts"))
+    d = keyed_lags(w, ["rack_id"], ["warning_ts", "second_id"], ["second_id", "mean_temperature", "_t"], 1,
+                   stats=stats)
     d = d.filter((F.col("_t") - F.col("lag1__t") < within_us) &
                  (F.col("mean_temperature") > F.col("lag1_mean_temperature")))
     return d.select("rack_id", F.col("lag1_second_id").alias("first_warning_id"),
@@ -60,23 +65,28 @@ def heat_alerts(warnings: DataFrame, within_us: int = 20 * SECOND_US) -> DataFra
 
 def rack_heat_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """Warnings from two adjacent hot readings of a rack within 10 s of arrival time."""
-    return heat_warnings(readings(spark, folder))
+    return heat_warnings(readings(spark, folder), stats=table_stats(spark, folder, "rack_readings", "arrival_ts"))
 
 
 def rack_heat_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts from two adjacent warnings of a rack within 20 s, the second hotter."""
-    return heat_alerts(heat_warnings(readings(spark, folder)))
+    return rack_warnings_and_alerts(spark, folder)[1]
 
 
 def rack_warnings_and_alerts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of the monitoring job: the warning stream and the alert stream."""
-    w = heat_warnings(readings(spark, folder))
-    return w, heat_alerts(w)
+    """Both outputs of the monitoring job: the warning stream and the alert stream.
+
+    Blocks are sized once, from the raw readings (an upper bound of the distinct ones).
+    """
+    stats = table_stats(spark, folder, "rack_readings", "arrival_ts")
+    w = heat_warnings(readings(spark, folder), stats=stats)
+    return w, heat_alerts(w, stats=stats)
 
 
 def rack_heat_warnings_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """The warning pattern on the sensors' clock: readings ordered by event time, however late."""
-    return heat_warnings(readings(spark, folder), time_col="event_ts")
+    return heat_warnings(readings(spark, folder), time_col="event_ts",
+                         stats=table_stats(spark, folder, "rack_readings", "event_ts"))
 
 
 def rack_daily_alert_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +182,8 @@ def rack_watermark_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = readings(spark, folder)
     c = eventtime.classify_lateness(df, ["arrival_ts", "reading_id"], "event_ts", 10 * SECOND_US,
-                                    delay_us=5 * SECOND_US, lateness_us=0)
+                                    delay_us=5 * SECOND_US, lateness_us=0,
+                                    stats=table_stats(spark, folder, "rack_readings", "arrival_ts"))
     c = c.observe("dropped_readings", F.count(F.when(F.col("lateness") == "dropped", 1)).alias("dropped"))
     kept = c.filter(F.col("lateness") != "dropped")
     return (kept.groupBy("rack_id", "window_start").agg(F.count(F.lit(1)).alias("readings"))
