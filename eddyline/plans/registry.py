@@ -26,7 +26,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "keyed_pair_average": streams.keyed_pair_average,
     "keyed_pending_state_snapshot": streams.keyed_pending_state_snapshot,
     "keyed_running_total_resumed": streams.keyed_running_total_resumed,
-    "keyed_threshold_filter": keyed.keyed_threshold_filter,
+    "keyed_threshold_filter": streams.keyed_threshold_filter_stream,
     "keyed_timer_counts": keyed.keyed_timer_counts,
     "keyed_total_before": keyed.keyed_total_before,
     "keyed_window_fold_trail": keyed.keyed_window_fold_trail,

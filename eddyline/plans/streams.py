@@ -19,15 +19,18 @@ from eddyline.session import work_dir
 from eddyline.sources.clients import (FolderDeliveryClient, FolderHashClient, deliver_in_groups,
                                       read_hash)
 from eddyline.sources.topic import encode_word_message, subscribe
-from eddyline.streaming.processors import CountWindowAverage, HeatPatterns, RunningTotal
+from eddyline.streaming.processors import CountWindowAverage, HeatPatterns, RunningTotal, TimerCounts
 from eddyline.streaming.replay import (part_bounds, replay_source, run_to_end, stage_end_marker,
                                        stage_parts, use_rocksdb_state)
+from eddyline.operators.joins import asof_rule_join, rule_ranges
 from eddyline.plans import feeds, keyed, lines, racks, words
-from eddyline.tables import read_table
+from eddyline.tables import read_table, table_path
 
 KEYED_RUNNING_TOTAL_RESUMED_SQL = keyed.KEYED_RUNNING_TOTAL_SQL
 KEYED_PAIR_AVERAGE_SQL = keyed.KEYED_PAIR_AVERAGE_SQL
 KEYED_PENDING_STATE_SNAPSHOT_SQL = keyed.KEYED_PENDING_STATE_SNAPSHOT_SQL
+KEYED_THRESHOLD_FILTER_STREAM_SQL = keyed.KEYED_THRESHOLD_FILTER_SQL
+KEYED_TIMER_COUNTS_STREAM_SQL = keyed.KEYED_TIMER_COUNTS_SQL
 RACK_ALERT_STREAM_RESUMED_SQL = racks.RACK_HEAT_ALERTS_SQL
 LATEST_GRADE_UPSERT_SQL = feeds.LATEST_GRADE_UPSERT_SQL
 WINDOWED_STREAM_WORD_COUNT_SQL = lines.WINDOWED_STREAM_WORD_COUNT_SQL
@@ -123,6 +126,57 @@ def keyed_pending_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("value.sum").alias("pending_sum")))
 
 
+def filter_by_current_rules(batch: DataFrame, rules: DataFrame) -> DataFrame:
+    """Values above the threshold of the rule in force at their time, per micro-batch."""
+    ranges = rule_ranges(rules, "effective_ts", "rule_id", ["threshold"])
+    joined = asof_rule_join(batch.filter(F.col("value").isNotNull()), "event_ts", ranges)
+    return joined.filter(F.col("value") > F.col("threshold")).select("seq", "key", "value", "rule_id", "threshold")
+
+
+def keyed_threshold_filter_stream(spark: SparkSession, folder: str, rules_path: str | None = None) -> DataFrame:
+    """The rule filter as a stream: each micro-batch re-reads the control table of rules.
+
+    Rules appended to the control table while the job runs take effect from the next
+    micro-batch, without a restart. Each batch's output overwrites its own folder.
+    """
+    rules_at = rules_path or table_path(folder, "threshold_rules")
+    replay = Replay(spark, read_table(spark, folder, "keyed_values"), "seq", "keyed-threshold")
+
+    def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        rules = batch.sparkSession.read.parquet(rules_at)
+        filter_by_current_rules(batch, rules).write.mode("overwrite").parquet(f"{replay.out}/batch={epoch_id}")
+
+    def start(stream: DataFrame):
+        return (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", replay.checkpoint)
+                .trigger(availableNow=True).start())
+
+    replay.in_two_runs(start)
+    return spark.read.parquet(replay.out).select("seq", "key", "value", "rule_id", "threshold")
+
+
+def keyed_timer_counts_stream(spark: SparkSession, folder: str, delay_us: int = 5_000_000,
+                              lateness: str = "5 minutes") -> DataFrame:
+    """Per-key event-time timers at each row's time + 5 s; a firing emits the key's count.
+
+    Rows are buffered in state until the watermark passes their timers. The watermark
+    trails the newest event time by ``lateness``: rows later than that are dropped by
+    the stream (and cannot change counts already emitted). The replay ends with an
+    end-of-stream marker so every timer fires.
+    """
+    use_rocksdb_state(spark)
+    values = read_table(spark, folder, "keyed_values")
+    replay = Replay(spark, values, "seq", "keyed-timers")
+
+    def start(stream: DataFrame):
+        out = stream.withWatermark("event_ts", lateness).groupBy("key").transformWithStateInPandas(
+            statefulProcessor=TimerCounts(delay_us), outputStructType=TimerCounts.OUTPUT, outputMode="Append",
+            timeMode="EventTime")
+        return _to_files(out, replay)
+
+    replay.in_two_runs(start, end_marker=("event_ts", values))
+    return spark.read.parquet(replay.out)
+
+
 # --------------------------------------------------------------------------------------
 # Event patterns as a resumable stream
 

@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType, TimestampNTZType
 
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-END_OF_STREAM = "9999-12-31 00:00:00"
+# far beyond any event time, yet within the range of pandas nanosecond timestamps
+END_OF_STREAM = "2200-01-01 00:00:00"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
