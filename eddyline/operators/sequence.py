@@ -99,13 +99,17 @@ def block_of(df: DataFrame, order: Sequence[ColumnLike], rows_per_block: int | N
     return F.coalesce(expr, F.lit(blocks).cast("long")), blocks + 1
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str],
-             how: str = "inner") -> DataFrame:
-    """Join on columns where a null key matches a null key, as grouping does."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
-                           *[c for c in right.columns if c not in cols])
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
-    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
+KEY = "_key"
+
+
+def _with_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One struct column for the key columns.
+
+    Struct equality treats null fields as equal, so a plain equi-join on it matches
+    null keys the way grouping does, and joins, aggregates and windows on
+    ``(key, block)`` all share one hash partitioning.
+    """
+    return df.withColumn(KEY, F.struct(*keys) if keys else F.lit(0))
 
 
 _PREFIX_AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -134,15 +138,15 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]
         w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
         return df.select("*", *[frame_value(how, e, w).alias(name) for name, (how, e) in values.items()])
 
-    d = df.withColumn(BLK, blk)
-    totals = d.groupBy(*keys, BLK).agg(
+    d = _with_key(df, keys).withColumn(BLK, blk)
+    totals = d.groupBy(KEY, BLK).agg(
         *[_PREFIX_AGGS[how](e).alias(f"_t_{name}") for name, (how, e) in values.items()])
-    wb = Window.partitionBy(*keys).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, BLK, *[
+    wb = Window.partitionBy(KEY).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(KEY, BLK, *[
         _PREFIX_AGGS[how](F.col(f"_t_{name}")).over(wb).alias(f"_o_{name}")
         for name, (how, _) in values.items()])
-    joined = _join_on(d, offsets, [*keys, BLK])
-    w = Window.partitionBy(*keys, BLK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    joined = d.join(offsets, [KEY, BLK])
+    w = Window.partitionBy(KEY, BLK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     outs = []
     for name, (how, e) in values.items():
         inner = _PREFIX_AGGS[how](e).over(w)
@@ -182,24 +186,24 @@ def keyed_lags(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
         w = Window.partitionBy(*keys).orderBy(*order_cols)
         return df.select("*", *[F.lag(c, j).over(w).alias(n) for (c, j), n in names.items()])
 
-    d = df.withColumn(BLK, blk)
-    w = Window.partitionBy(*keys, BLK).orderBy(*order_cols)
-    whole = Window.partitionBy(*keys, BLK)
+    d = _with_key(df, keys).withColumn(BLK, blk)
+    w = Window.partitionBy(KEY, BLK).orderBy(*order_cols)
+    whole = Window.partitionBy(KEY, BLK)
     r = d.select("*", F.row_number().over(w).alias("_i"),
                  F.count(F.lit(1)).over(whole).alias("_n"),
                  *[F.lag(c, j).over(w).alias(f"_w_{n}") for (c, j), n in names.items()])
     # the last k rows of every block, as one bounded array per (key, block)
     tails = (r.filter(F.col("_i") > F.col("_n") - k)
-             .groupBy(*keys, BLK)
+             .groupBy(KEY, BLK)
              .agg(F.array_sort(F.collect_list(F.struct(F.col("_i").alias("i"),
                                                        *[F.col(c) for c in cols]))).alias("_t")))
-    wb = Window.partitionBy(*keys).orderBy(BLK).rowsBetween(-k, -1)
+    wb = Window.partitionBy(KEY).orderBy(BLK).rowsBetween(-k, -1)
     halo = tails.select(
-        *keys, BLK,
+        KEY, BLK,
         F.array_sort(F.collect_list(F.struct(F.col(BLK).alias("b"), F.col("_t").alias("t"))).over(wb))
         .alias("_hs"))
-    halo = halo.select(*keys, BLK, F.flatten(F.transform("_hs", lambda s: s["t"])).alias("_h"))
-    joined = _join_on(r, halo, [*keys, BLK], "left")
+    halo = halo.select(KEY, BLK, F.flatten(F.transform("_hs", lambda s: s["t"])).alias("_h"))
+    joined = r.join(halo, [KEY, BLK], "left")
     outs = []
     for (c, j), n in names.items():
         idx = F.size(F.col("_h")) - (F.lit(j) - F.col("_i"))

@@ -249,4 +249,5 @@ def rack_arrival_stamp(spark: SparkSession, folder: str) -> DataFrame:
     processing-time view of the stream.
     """
     df = read_table(spark, folder, "rack_readings").select("reading_id", "rack_id", "kind", "temperature", "power")
-    return eventtime.arrival_stamp(df, "seen_ts")
+    stamped = eventtime.arrival_stamp(df, "seen_ts")
+    return stamped.withColumn("window_start", F.window("seen_ts", "10 seconds").start)
