@@ -28,7 +28,7 @@ def iterate_bulk(df: DataFrame, step: Step, rounds: int, checkpoint_every: int =
 
 
 def iterate_until(df: DataFrame, step: Step, done: Callable[[DataFrame], Column],
-                  max_rounds: int = 1000, checkpoint_every: int = 1) -> DataFrame:
+                  max_rounds: int = 1000, checkpoint_every: int = 4) -> DataFrame:
     """Rows after the first round at which ``done`` holds (every row steps at least once)."""
     finished: list[DataFrame] = []
     active = df
