@@ -88,7 +88,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "timed_word_window_lateness": lines.timed_word_window_lateness,
     "topic_message_relay": streams.topic_message_relay_stream,
     "topic_tail_from_latest": words.topic_tail_from_latest,
-    "topic_word_minute_totals": words.topic_word_minute_totals,
+    "topic_word_minute_totals": streams.topic_word_minute_totals_stream,
     "topic_word_running_total": streams.topic_word_running_total_stream,
     "user_action_group_summary": actions.user_action_group_summary,
     "user_action_sessions": actions.user_action_sessions,

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.text import tokens
+from eddyline.operators.joins import asof_rule_join, rule_ranges
 from eddyline.session import work_dir
 from eddyline.sources.clients import (FolderDeliveryClient, FolderHashClient, deliver_in_groups,
                                       read_hash)
 from eddyline.sources.topic import encode_word_message, subscribe
 from eddyline.streaming.processors import CountWindowAverage, HeatPatterns, RunningTotal, TimerCounts
-from eddyline.streaming.replay import (part_bounds, replay_source, run_to_end, stage_end_marker,
-                                       stage_parts, use_rocksdb_state)
-from eddyline.operators.joins import asof_rule_join, rule_ranges
+from eddyline.streaming.replay import (END_OF_STREAM_MS, far_future, part_bounds, replay_source, run_to_end,
+                                       stage_end_marker, stage_parts, use_rocksdb_state)
 from eddyline.plans import feeds, keyed, lines, racks, words
 from eddyline.tables import read_table, table_path
 
@@ -36,6 +36,7 @@ LATEST_GRADE_UPSERT_SQL = feeds.LATEST_GRADE_UPSERT_SQL
 WINDOWED_STREAM_WORD_COUNT_SQL = lines.WINDOWED_STREAM_WORD_COUNT_SQL
 TOPIC_MESSAGE_RELAY_STREAM_SQL = words.TOPIC_MESSAGE_RELAY_SQL
 TOPIC_WORD_RUNNING_TOTAL_STREAM_SQL = words.TOPIC_WORD_RUNNING_TOTAL_SQL
+TOPIC_WORD_MINUTE_TOTALS_STREAM_SQL = words.TOPIC_WORD_MINUTE_TOTALS_SQL
 ORDER_ROWS_INSERT_INTO_SINK_SQL = "SELECT DISTINCT order_id, user_id, amount FROM order_events"
 ORDER_STREAM_SQL_VIEW_SQL = """
 SELECT lower(trim(product)) AS product, count(*) AS orders, count(DISTINCT user_id) AS users,
@@ -59,19 +60,18 @@ class Replay:
     def stream(self) -> DataFrame:
         return replay_source(self.spark, self.source, self.table.schema)
 
-    def in_two_runs(self, start, first_parts: int | None = None,
-                    end_marker: tuple[str, DataFrame] | None = None) -> None:
+    def in_two_runs(self, start, first_parts: int | None = None, end_marker: DataFrame | None = None) -> None:
         """Run ``start(stream)`` over the first parts, stop, and restart over the rest.
 
-        ``end_marker`` is ``(time column, template rows)`` for a bounded replay whose
-        windows must all close at the end.
+        ``end_marker`` is a far-future row (see :func:`far_future`) for a bounded replay
+        whose windows must all close at the end.
         """
         first = self.parts // 2 if first_parts is None else first_parts
         self.stage(range(0, first))
         run_to_end(start(self.stream()))
         self.stage(range(first, self.parts))
-        if end_marker:
-            stage_end_marker(end_marker[1], end_marker[0], self.source)
+        if end_marker is not None:
+            stage_end_marker(end_marker, self.source)
         run_to_end(start(self.stream()))
 
 
@@ -173,7 +173,7 @@ def keyed_timer_counts_stream(spark: SparkSession, folder: str, delay_us: int =
             timeMode="EventTime")
         return _to_files(out, replay)
 
-    replay.in_two_runs(start, end_marker=("event_ts", values))
+    replay.in_two_runs(start, end_marker=far_future(values, "event_ts"))
     return spark.read.parquet(replay.out)
 
 
@@ -281,7 +281,7 @@ def windowed_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
                             "word", "count")
         return _to_files(out, replay)
 
-    replay.in_two_runs(start, end_marker=("arrival_ts", text.filter(F.col("channel") == "docs")))
+    replay.in_two_runs(start, end_marker=far_future(text.filter(F.col("channel") == "docs"), "arrival_ts"))
     return spark.read.parquet(replay.out)
 
 
@@ -342,6 +342,41 @@ def topic_word_running_total_stream(spark: SparkSession, folder: str) -> DataFra
     return spark.read.parquet(replay.out).select("partition", "msg_offset", "word", "total", "timestamp")
 
 
+def word_minute_totals(records: DataFrame, pattern: str = "wordfreq\\..*", lateness: str = "10 minutes"
+                       ) -> DataFrame:
+    """Per word and event-time minute: messages and total frequency (stream or batch).
+
+    Subscribes by topic pattern, keeps complete messages (dropped ones are counted in
+    the named metric ``dropped_messages``) and takes event time from the message. A
+    window is final once the watermark, ``lateness`` behind the newest event time,
+    passes its end; in append mode it is then written once.
+    """
+    dec = words.decoded(subscribe(records, pattern=pattern), "bigint")
+    keep = ~F.col("short") & F.col("frequency").isNotNull() & F.col("timestamp").isNotNull()
+    dec = dec.observe("dropped_messages", F.count(F.when(~keep, 1)).alias("dropped"))
+    timed = dec.filter(keep).withColumn("event_ts", F.timestamp_millis("timestamp"))
+    g = timed.withWatermark("event_ts", lateness).groupBy("word", F.window("event_ts", "1 minute").alias("window"))
+    counted = g.agg(F.count(F.lit(1)).alias("messages"), F.sum("frequency").alias("frequency"))
+    return counted.select("word", F.col("window.start").alias("window_start"), "messages", "frequency")
+
+
+def topic_word_minute_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-minute word totals as a resumable stream appending each final window once."""
+    msgs = read_table(spark, folder, "word_messages")
+    replay = Replay(spark, msgs, "publish_ts", "topic-minute-totals")
+    # a complete message whose embedded time is the end-of-stream instant
+    marker = (words.complete_messages(subscribe(msgs, pattern="wordfreq\\..*")).limit(1)
+              .withColumn("value", F.encode(F.concat_ws(",", "word", F.col("frequency").cast("string"),
+                                                       F.lit(str(END_OF_STREAM_MS))), "UTF-8"))
+              .select(*msgs.columns))
+
+    def start(stream: DataFrame):
+        return _to_files(word_minute_totals(stream), replay)
+
+    replay.in_two_runs(start, end_marker=marker)
+    return spark.read.parquet(replay.out)
+
+
 def order_rows_insert_into_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders appended, by position, to a registered ``(user, amout)`` sink table.
 

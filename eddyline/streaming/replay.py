@@ -22,6 +22,7 @@ from pyspark.sql.types import TimestampType, TimestampNTZType
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # far beyond any event time, yet within the range of pandas nanosecond timestamps
 END_OF_STREAM = "2200-01-01 00:00:00"
+END_OF_STREAM_MS = 7258118400000  # the same instant in epoch milliseconds
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -63,18 +64,23 @@ def stage_parts(df: DataFrame, order_col: str, folder: str, bounds: list[float],
         time.sleep(0.02)  # distinct modification times keep the file order
 
 
-def stage_end_marker(template: DataFrame, time_col: str, folder: str) -> None:
+def far_future(template: DataFrame, time_col: str) -> DataFrame:
+    """One row of ``template`` with ``time_col`` set to the end-of-stream instant."""
+    return template.limit(1).withColumn(time_col, F.lit(END_OF_STREAM).cast("timestamp"))
+
+
+def stage_end_marker(marker: DataFrame, folder: str) -> None:
     """Append the end-of-stream marker as two files.
 
-    The marker is one row of ``template`` (a row the job consumes, so that no filter
-    pushed below the watermark removes it) with its time set far in the future. Its
-    own window can never close, so it never reaches an append-mode output. The first
-    marker batch moves the watermark; windows it closes are emitted by the next batch,
-    which the second marker provides.
+    The marker is a row the job consumes (so that no filter pushed below the watermark
+    removes it) whose event time lies far in the future, e.g. from :func:`far_future`.
+    Its own window can never close, so it never reaches an append-mode output. The
+    first marker batch moves the watermark; windows it closes are emitted by the next
+    batch, which the second marker provides.
     """
-    marker = template.limit(1).withColumn(time_col, F.lit(END_OF_STREAM).cast("timestamp"))
+    one = marker.limit(1)
     for _ in range(2):
-        marker.repartition(1).write.mode("append").parquet(folder)
+        one.repartition(1).write.mode("append").parquet(folder)
         time.sleep(0.02)
 
 
