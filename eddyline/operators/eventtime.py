@@ -60,8 +60,3 @@ def classify_lateness(df: DataFrame, arrival_order: Sequence[str], ts: str, wind
              .when(F.col("_wm").isNotNull() & (last_ms <= F.col("_wm")), "late")
              .otherwise("on_time"))
     return d.withColumn("window_start", F.timestamp_micros(start)).withColumn("lateness", state).drop("_wm")
-
-
-def event_time_window_end_us(ts: Column, window_us: int) -> Column:
-    t = F.unix_micros(ts)
-    return t - F.pmod(t, F.lit(window_us)) + F.lit(window_us)

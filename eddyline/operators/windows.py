@@ -24,9 +24,6 @@ def one_ms() -> Column:
     return F.expr("INTERVAL 1 MILLISECOND")
 
 
-def millis_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds as a UTC timestamp."""
-    return F.timestamp_millis(ms)
 
 
 def window_columns(w: str = "window", rowtime: bool = True,

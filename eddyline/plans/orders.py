@@ -277,7 +277,8 @@ def order_amount_over_limit(spark: SparkSession, folder: str,
                             settings: dict | None = None) -> DataFrame:
     """Orders whose amount is above a limit taken from the job settings (0 when unset)."""
     conf = OVER_LIMIT_SETTINGS if settings is None else settings
-    limit = int(conf.get("limit", 0))
+    # operator settings first, then the job-wide setting, then 0
+    limit = int(conf.get("limit", relational.job_setting(spark, "limit", "0")))
     return relational.filter_by_setting(read_table(spark, folder, "order_events"), "orders_for_limit",
                                         "amount > :limit", {"limit": limit})
 
