@@ -7,9 +7,10 @@ task, so a key holding a third of the data becomes a third of the job on one cor
 Here each key's rows are cut into *blocks*: contiguous ranges of the primary order
 column, of bounded size across all keys together. Work runs per ``(key, block)``:
 
-* prefix aggregates (sum, max, min): one row per ``(key, block)`` is aggregated
-  (map-side combined), the small block table is prefix-scanned per key, and the
-  offsets are joined back to the rows, which then finish inside their block;
+* prefix aggregates (sum, max, min): rows are shuffled once by ``(key, block)``; one
+  windowed pass gives each row its running value inside the block and each block its
+  total; the small table of block totals is prefix-scanned per key and the offsets
+  are joined back to the rows;
 * previous-row lookups (lag ``1..k``): the last ``k`` rows of every block travel,
   as a bounded array, to the following blocks, so rows near a block start can see
   across the boundary.
@@ -102,6 +103,16 @@ def block_of(df: DataFrame, order: Sequence[ColumnLike], rows_per_block: int | N
 KEY = "_key"
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write the windowed pass to the cluster's checkpoint folder and read it back.
+
+    Its two consumers (the small table of block summaries and the rows that join it)
+    then share one computation of everything upstream, chained operators cost one pass
+    each instead of doubling, and a lost executor does not recompute the input.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _with_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One struct column for the key columns.
 
@@ -138,19 +149,24 @@ def keyed_prefix(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]
         w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
         return df.select("*", *[frame_value(how, e, w).alias(name) for name, (how, e) in values.items()])
 
+    # one shuffle of the rows by (key, block); block totals come out of the same pass,
+    # so every later step reuses that exchange instead of recomputing the input
     d = _with_key(df, keys).withColumn(BLK, blk)
-    totals = d.groupBy(KEY, BLK).agg(
-        *[_PREFIX_AGGS[how](e).alias(f"_t_{name}") for name, (how, e) in values.items()])
+    w_in = Window.partitionBy(KEY, BLK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    w_all = Window.partitionBy(KEY, BLK)
+    w_pos = Window.partitionBy(KEY, BLK).orderBy(*order_cols)
+    r = d.select("*", F.row_number().over(w_pos).alias("_i"),
+                 *[_PREFIX_AGGS[how](e).over(w_in).alias(f"_w_{name}") for name, (how, e) in values.items()],
+                 *[_PREFIX_AGGS[how](e).over(w_all).alias(f"_t_{name}") for name, (how, e) in values.items()])
+    r = _materialize(r)
     wb = Window.partitionBy(KEY).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(KEY, BLK, *[
+    offsets = r.filter(F.col("_i") == 1).select(KEY, BLK, *[
         _PREFIX_AGGS[how](F.col(f"_t_{name}")).over(wb).alias(f"_o_{name}")
         for name, (how, _) in values.items()])
-    joined = d.join(offsets, [KEY, BLK])
-    w = Window.partitionBy(KEY, BLK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    joined = r.join(offsets, [KEY, BLK])
     outs = []
-    for name, (how, e) in values.items():
-        inner = _PREFIX_AGGS[how](e).over(w)
-        off = F.col(f"_o_{name}")
+    for name, (how, _) in values.items():
+        inner, off = F.col(f"_w_{name}"), F.col(f"_o_{name}")
         if how == "sum":
             v = F.coalesce(off, F.lit(0)) + F.coalesce(inner, F.lit(0))
         elif how == "max":
@@ -192,6 +208,7 @@ def keyed_lags(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
     r = d.select("*", F.row_number().over(w).alias("_i"),
                  F.count(F.lit(1)).over(whole).alias("_n"),
                  *[F.lag(c, j).over(w).alias(f"_w_{n}") for (c, j), n in names.items()])
+    r = _materialize(r)
     # the last k rows of every block, as one bounded array per (key, block)
     tails = (r.filter(F.col("_i") > F.col("_n") - k)
              .groupBy(KEY, BLK)
