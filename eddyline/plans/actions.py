@@ -103,3 +103,22 @@ FROM r WHERE first_id IS NOT NULL {within}
 
 LOGIN_BURST_PATTERN_SQL = _login_sql(3, "AND ts_ms - first_ms < 5000")
 LOGIN_REPEAT_PATTERN_SQL = _login_sql(4, "")
+
+
+def user_daily_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of session start: 30 s sessions, those with a login, those with a
+    payment, and the share of sessions that paid."""
+    s = user_action_sessions(spark, folder)
+    paid = F.count(F.when(F.col("payments") > 0, 1))
+    return s.groupBy(F.to_date("session_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count(F.when(F.col("logins") > 0, 1)).alias("login_sessions"),
+        paid.alias("paying_sessions"), (paid / F.count(F.lit(1))).alias("paying_share"))
+
+
+USER_DAILY_CONVERSION_SQL = f"""
+WITH s AS ({USER_ACTION_SESSIONS_SQL})
+SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions,
+       count(*) FILTER (WHERE logins > 0) AS login_sessions, count(*) FILTER (WHERE payments > 0) AS paying_sessions,
+       (count(*) FILTER (WHERE payments > 0)) / count(*) AS paying_share
+FROM s GROUP BY 1
+"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.operators import eventtime, patterns, windows
+from eddyline.operators import eventtime, joins, patterns, windows
 from eddyline.operators.sequence import BlockStats, keyed_lags
 from eddyline.plans.common import table_stats, us_ts
 from eddyline.tables import read_table
@@ -251,3 +251,29 @@ def rack_arrival_stamp(spark: SparkSession, folder: str) -> DataFrame:
     df = read_table(spark, folder, "rack_readings").select("reading_id", "rack_id", "kind", "temperature", "power")
     stamped = eventtime.arrival_stamp(df, "seen_ts")
     return stamped.withColumn("window_start", F.window("seen_ts", "10 seconds").start)
+
+
+def rack_alert_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rack and UTC day of alert: alerts, and the mean and largest delay (ms) between
+    the sensor time and the arrival of the reading that raised each alert.
+
+    Alerts are few, so they are joined to the readings by id with the alerts shipped to
+    every task once their size is measured.
+    """
+    _, alerts = rack_warnings_and_alerts(spark, folder)
+    r = readings(spark, folder).select(F.col("reading_id").alias("second_warning_id"), "event_ts", "arrival_ts")
+    joined = joins.join_small(r, alerts.select("rack_id", "second_warning_id", "alert_ts"), "second_warning_id")
+    delay = (F.unix_micros("arrival_ts") - F.unix_micros("event_ts")) / 1000
+    return joined.groupBy("rack_id", F.to_date("alert_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.avg(delay).alias("mean_delay_ms"), F.max(delay).alias("max_delay_ms"))
+
+
+RACK_ALERT_LATENCY_SQL = f"""
+WITH {_warnings_sql('arrival_ts')}, {_ALERTS_SQL},
+rd AS (SELECT DISTINCT reading_id, event_ts, arrival_ts FROM rack_readings)
+SELECT a.rack_id, CAST(a.alert_ts AS DATE) AS day, count(*) AS alerts,
+       avg((epoch_us(rd.arrival_ts) - epoch_us(rd.event_ts)) / 1000) AS mean_delay_ms,
+       max((epoch_us(rd.arrival_ts) - epoch_us(rd.event_ts)) / 1000) AS max_delay_ms
+FROM alerts a JOIN rd ON rd.reading_id = a.second_warning_id
+GROUP BY 1, 2
+"""

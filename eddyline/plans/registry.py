@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "person_weight_join_hinted": people.person_weight_join_hinted,
     "person_weighted_age_join": people.person_weighted_age_join,
     "product_text_columns": orders.product_text_columns,
+    "rack_alert_latency": racks.rack_alert_latency,
     "rack_alert_stream_resumed": streams.rack_alert_stream_resumed,
     "rack_arrival_stamp": racks.rack_arrival_stamp,
     "rack_daily_alert_report": racks.rack_daily_alert_report,
@@ -92,6 +93,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "topic_word_running_total": streams.topic_word_running_total_stream,
     "user_action_group_summary": actions.user_action_group_summary,
     "user_action_sessions": actions.user_action_sessions,
+    "user_daily_conversion": actions.user_daily_conversion,
     "windowed_stream_word_count": streams.windowed_stream_word_count,
     "word_count_extremes": lines.word_count_extremes,
     "word_count_min_row": lines.word_count_min_row,
