@@ -43,7 +43,7 @@ def part_bounds(df: DataFrame, order_col: str, parts: int) -> list[float]:
     if parts <= 1:
         return []
     probe = df.select(_numeric(df, order_col).cast("double").alias("_o"))
-    return probe.approxQuantile("_o", [i / parts for i in range(1, parts)], 0.0)
+    return probe.approxQuantile("_o", [i / parts for i in range(1, parts)], 0.001)
 
 
 def part_of(df: DataFrame, order_col: str, bounds: list[float]):
