@@ -24,9 +24,3 @@ def tokenize(line: Column, sep: str = " ") -> Column:
 def clean_text(s: Column) -> Column:
     """Leading and trailing spaces removed, then lower-cased."""
     return F.lower(F.trim(s))
-
-
-def first_two_parts(s: Column, sep: str = "-") -> Column:
-    """``struct(father, child)``: the first two parts of ``s`` split on ``sep``."""
-    parts = F.split(s, sep, -1)
-    return F.struct(F.get(parts, 0).alias("father"), F.get(parts, 1).alias("child"))

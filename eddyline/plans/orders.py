@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddyline.functions.text import clean_text
 from eddyline.operators import relational, windows
 from eddyline.operators.keyed import first_per_key
 from eddyline.operators.sequence import keyed_lags, keyed_prefix
@@ -318,7 +319,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts_ms ASC NULLS LAST, o
 def product_text_columns(spark: SparkSession, folder: str) -> DataFrame:
     """String expressions on products: trim + lower, prefix and pattern tests, concatenation."""
     df = orders(spark, folder)
-    clean = F.lower(F.trim(F.col("product")))
+    clean = clean_text(F.col("product"))
     return df.select(
         "order_id", clean.alias("clean"), clean.startswith("s").alias("starts_s"),
         clean.like("%an%").alias("has_an"),

@@ -83,10 +83,13 @@ def _to_files(df: DataFrame, replay: Replay, mode: str = "append"):
 # --------------------------------------------------------------------------------------
 # Keyed state across restarts
 
-def keyed_running_total_resumed(spark: SparkSession, folder: str) -> DataFrame:
-    """Running totals per key kept in state; the job is stopped midway and resumed."""
+def keyed_running_total_resumed(spark: SparkSession, folder: str, parts: int = 2) -> DataFrame:
+    """Running totals per key kept in state; the job is stopped midway and resumed.
+
+    The input is replayed in ``parts`` micro-batches; the result does not depend on it.
+    """
     use_rocksdb_state(spark)
-    replay = Replay(spark, read_table(spark, folder, "keyed_values"), "seq", "keyed-running-total")
+    replay = Replay(spark, read_table(spark, folder, "keyed_values"), "seq", "keyed-running-total", parts)
 
     def start(stream: DataFrame):
         out = stream.groupBy("key").transformWithStateInPandas(

@@ -1,8 +1,8 @@
 """Writing results: text lines, delimited files, databases and key-value stores.
 
-Batch writes overwrite or append whole folders. Stream writes go through
-``foreachBatch`` so that each micro-batch is written idempotently under its batch id:
-a batch replayed after a restart rewrites the same output instead of adding to it.
+Batch writes overwrite or append whole folders. Stream jobs write through Spark's
+exactly-once file sink or through ``foreachBatch`` with one output per batch id, so a
+batch replayed after a restart rewrites the same output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -26,18 +26,3 @@ def write_delimited(df: DataFrame, path: str, sep: str, *, files: int | None = N
     out = df.repartition(files) if files else df
     (out.write.mode(mode).option("sep", sep).option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
-
-
-def write_stream_batches(df: DataFrame, path: str, checkpoint: str, *, fmt: str = "parquet",
-                         trigger: dict | None = None):
-    """Stream into a folder, each micro-batch written under ``batch=<id>`` (overwriting).
-
-    A batch that is replayed after a failure overwrites its own folder, so the folder
-    holds every row exactly once.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/batch={batch_id}")
-
-    w = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start()

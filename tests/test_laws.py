@@ -127,3 +127,10 @@ def test_sessions_and_patterns_do_not_depend_on_blocks(spark, sf_tiny, rpb):
     m2 = patterns.repeated(df, ["user_id"], ["ts_ms", "action_id"], "ts_ms", 3, ["action_id"], rows_per_block=rpb)
     assert sorted(m1.select("action_id", "lag2_action_id").collect()) == \
         sorted(m2.select("action_id", "lag2_action_id").collect())
+
+
+def test_resumed_totals_do_not_depend_on_the_split(spark, sf_tiny):
+    two = sorted(tuple(r) for r in streams.keyed_running_total_resumed(spark, sf_tiny, parts=2).collect())
+    three = sorted(tuple(r) for r in streams.keyed_running_total_resumed(spark, sf_tiny, parts=3).collect())
+    table = sorted(tuple(r) for r in keyed.keyed_running_totals(spark, sf_tiny).collect())
+    assert two == three == table
