@@ -26,12 +26,22 @@ def unquote(field: Column) -> Column:
 
 
 def csv_fields(line: Column, quoted: bool = True, sep: str = ",") -> Column:
-    """Split one record into an array of field texts; trailing empty fields are kept."""
+    """Split one record into an array of raw field texts; trailing empty fields are kept.
+
+    With ``quoted``, commas inside double-quoted fields do not split; the fields keep
+    their quotes until read with :func:`csv_field`.
+    """
     if quoted and sep == ",":
-        return F.transform(F.split(line, _COMMA_OUTSIDE_QUOTES, -1), unquote)
+        return F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
     return F.split(line, _escape(sep), -1)
 
 
+def csv_field(fields: Column, i: int, quoted: bool = True) -> Column:
+    """Field ``i`` (0-based) of :func:`csv_fields`, unquoted; null when missing."""
+    raw = F.get(fields, i)
+    return unquote(raw) if quoted else raw
+
+
 def plain_fields(line: Column, sep: str = ",") -> Column:
     """Split on a separator with no quoting."""
     return F.split(line, _escape(sep), -1)
@@ -90,7 +100,7 @@ def parse_delimited(lines: DataFrame, line_col: str, schema: StructType, *,
     n = len(schema.fields)
     cols, checks = [], [F.size("_f") == n]
     for i, field in enumerate(schema.fields):
-        raw = F.get(F.col("_f"), i)
+        raw = csv_field(F.col("_f"), i, quoted and sep == ",")
         value = typed_field(raw, field.dataType, trim)
         cols.append(value.alias(field.name))
         if not isinstance(field.dataType, StringType):
