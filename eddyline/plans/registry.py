@@ -49,7 +49,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "order_recent_rows_totals": orders.order_recent_rows_totals,
     "order_retract_changelog": orders.order_retract_changelog,
     "order_rows_insert_into_sink": streams.order_rows_insert_into_sink,
-    "order_session_totals": orders.order_session_totals,
+    "order_session_totals": streams.order_session_totals_stream,
     "order_slide_totals": orders.order_slide_totals,
     "order_stream_sql_view": streams.order_stream_sql_view,
     "order_tumble_totals": orders.order_tumble_totals,

@@ -23,7 +23,7 @@ from eddyline.sources.topic import encode_word_message, subscribe
 from eddyline.streaming.processors import CountWindowAverage, HeatPatterns, RunningTotal, TimerCounts
 from eddyline.streaming.replay import (END_OF_STREAM_MS, far_future, part_bounds, replay_source, run_to_end,
                                        stage_end_marker, stage_parts, use_rocksdb_state)
-from eddyline.plans import feeds, keyed, lines, racks, words
+from eddyline.plans import feeds, keyed, lines, orders, racks, words
 from eddyline.tables import read_table, table_path
 
 KEYED_RUNNING_TOTAL_RESUMED_SQL = keyed.KEYED_RUNNING_TOTAL_SQL
@@ -38,6 +38,7 @@ TOPIC_MESSAGE_RELAY_STREAM_SQL = words.TOPIC_MESSAGE_RELAY_SQL
 TOPIC_WORD_RUNNING_TOTAL_STREAM_SQL = words.TOPIC_WORD_RUNNING_TOTAL_SQL
 TOPIC_WORD_MINUTE_TOTALS_STREAM_SQL = words.TOPIC_WORD_MINUTE_TOTALS_SQL
 ORDER_ROWS_INSERT_INTO_SINK_SQL = "SELECT DISTINCT order_id, user_id, amount FROM order_events"
+ORDER_SESSION_TOTALS_STREAM_SQL = orders.ORDER_SESSION_TOTALS_SQL
 ORDER_STREAM_SQL_VIEW_SQL = """
 SELECT lower(trim(product)) AS product, count(*) AS orders, count(DISTINCT user_id) AS users,
        CAST(sum(amount) AS BIGINT) AS amount_sum
@@ -406,6 +407,32 @@ def order_rows_insert_into_sink(spark: SparkSession, folder: str) -> DataFrame:
     return orders.dropDuplicates(["order_id"]).select("order_id", "user_id", "amount")
 
 
+def order_session_totals_stream(spark: SparkSession, folder: str, lateness: str = "5 minutes") -> DataFrame:
+    """Per-user session totals (10 s gap) by SQL over the order stream registered as a view.
+
+    The stream gets a ``rowtime`` event-time column with a watermark ``lateness`` behind
+    the newest order, repeated orders are dropped within the watermark, and sessions
+    are appended once the watermark passes their end. The replay ends with an
+    end-of-stream order so the last sessions close.
+    """
+    table = read_table(spark, folder, "order_events")
+    replay = Replay(spark, table, "order_id", "order-sessions")
+
+    def start(stream: DataFrame):
+        timed = (stream.filter(F.col("ts_ms").isNotNull())
+                 .withColumn("rowtime", F.timestamp_millis("ts_ms"))
+                 .withWatermark("rowtime", lateness)
+                 .dropDuplicatesWithinWatermark(["order_id"]))
+        timed.createOrReplaceTempView("order_stream")
+        sessions = stream.sparkSession.sql(orders.SESSION_TOTALS_SPARK_SQL.format(view="order_stream",
+                                                                                  gap="10 seconds"))
+        return _to_files(sessions, replay)
+
+    marker = table.filter(F.col("ts_ms").isNotNull()).limit(1).withColumn("ts_ms", F.lit(END_OF_STREAM_MS))
+    replay.in_two_runs(start, end_marker=marker)
+    return spark.read.parquet(replay.out)
+
+
 PRODUCT_TOTALS_SQL = """
 SELECT lower(trim(product)) AS product, count(*) AS orders, CAST(size(collect_set(user_id)) AS BIGINT) AS users,
        CAST(sum(amount) AS BIGINT) AS amount_sum
