@@ -1,6 +1,6 @@
 """Command-line entry points for the jobs that run as standalone programs.
 
-    python -m eddyline.cli word-count --input FOLDER --output PATH
+    python -m eddyline.cli word-count --input FOLDER --output PATH [--text]
     python -m eddyline.cli topic-running-total --servers HOST:PORT --topic wordfreq.main \\
         --offsets '{"0": 5, "1": 5, "2": 5}' --output-topic wordresu --checkpoint DIR
     python -m eddyline.cli run JOB --input FOLDER [--show N]
@@ -21,7 +21,7 @@ def _word_count(args) -> None:
     from eddyline.plans.lines import word_count_job
 
     spark = build_session(args.master)
-    out = word_count_job(spark, args.input, args.output)
+    out = word_count_job(spark, args.input, args.output, text=args.text)
     print(f"{out.count()} words written to {args.output}")
 
 
@@ -53,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
 
     wc = sub.add_parser("word-count", help="count words of document lines, write word-count lines")
-    wc.add_argument("--input", required=True, help="folder holding text_lines.parquet")
+    wc.add_argument("--input", required=True, help="folder holding text_lines.parquet (or text files with --text)")
+    wc.add_argument("--text", action="store_true", help="read the input as plain text files, one line per row")
     wc.add_argument("--output", required=True, help="output folder (overwritten)")
     wc.set_defaults(func=_word_count)
 

@@ -22,7 +22,7 @@ from eddyline.sources.clients import (FolderDeliveryClient, FolderHashClient, de
 from eddyline.sources.topic import encode_word_message, subscribe
 from eddyline.streaming.processors import CountWindowAverage, HeatPatterns, RunningTotal, TimerCounts
 from eddyline.streaming.replay import (END_OF_STREAM_MS, far_future, part_bounds, replay_source, run_to_end,
-                                       stage_end_marker, stage_parts, use_rocksdb_state)
+                                       run_until_caught_up, stage_end_marker, stage_parts, use_rocksdb_state)
 from eddyline.plans import feeds, keyed, lines, orders, racks, words
 from eddyline.tables import read_table, table_path
 
@@ -61,7 +61,8 @@ class Replay:
     def stream(self) -> DataFrame:
         return replay_source(self.spark, self.source, self.table.schema)
 
-    def in_two_runs(self, start, first_parts: int | None = None, end_marker: DataFrame | None = None) -> None:
+    def in_two_runs(self, start, first_parts: int | None = None, end_marker: DataFrame | None = None,
+                    finish=run_to_end) -> None:
         """Run ``start(stream)`` over the first parts, stop, and restart over the rest.
 
         ``end_marker`` is a far-future row (see :func:`far_future`) for a bounded replay
@@ -69,16 +70,19 @@ class Replay:
         """
         first = self.parts // 2 if first_parts is None else first_parts
         self.stage(range(0, first))
-        run_to_end(start(self.stream()))
+        finish(start(self.stream()))
         self.stage(range(first, self.parts))
         if end_marker is not None:
             stage_end_marker(end_marker, self.source)
-        run_to_end(start(self.stream()))
+        finish(start(self.stream()))
 
 
-def _to_files(df: DataFrame, replay: Replay, mode: str = "append"):
-    return (df.writeStream.format("parquet").outputMode(mode).option("path", replay.out)
-            .option("checkpointLocation", replay.checkpoint).trigger(availableNow=True).start())
+def _to_files(df: DataFrame, replay: Replay, mode: str = "append", every: str | None = None):
+    """Exactly-once file sink; ``every`` is a processing-time trigger (and checkpoint) interval."""
+    w = (df.writeStream.format("parquet").outputMode(mode).option("path", replay.out)
+         .option("checkpointLocation", replay.checkpoint))
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
+    return w.start()
 
 
 # --------------------------------------------------------------------------------------
@@ -270,8 +274,9 @@ def latest_grade_upsert(spark: SparkSession, folder: str, hash_name: str = "grad
 def windowed_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Words per 5 s arrival window from a watched folder of lines, across a restart.
 
-    Windows are emitted once, when the watermark passes their end; the replay ends with
-    an end-of-stream marker so the last windows close too.
+    Micro-batches, and with them checkpoints, run every second. Windows are emitted
+    once, when the watermark passes their end; the replay ends with an end-of-stream
+    marker so the last windows close too.
     """
     text = read_table(spark, folder, "text_lines").select("line_id", "channel", "arrival_ts", "line")
     replay = Replay(spark, text, "arrival_ts", "windowed-word-count")
@@ -283,9 +288,10 @@ def windowed_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.lit(1)).alias("count"))
         out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                             "word", "count")
-        return _to_files(out, replay)
+        return _to_files(out, replay, every="1 second")
 
-    replay.in_two_runs(start, end_marker=far_future(text.filter(F.col("channel") == "docs"), "arrival_ts"))
+    replay.in_two_runs(start, end_marker=far_future(text.filter(F.col("channel") == "docs"), "arrival_ts"),
+                       finish=run_until_caught_up)
     return spark.read.parquet(replay.out)
 
 

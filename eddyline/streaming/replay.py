@@ -95,3 +95,12 @@ def run_to_end(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Let a query with a processing-time trigger consume everything available, then stop it."""
+    query.processAllAvailable()
+    query.stop()
+    err = query.exception()
+    if err is not None:
+        raise err

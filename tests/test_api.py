@@ -88,3 +88,15 @@ def test_over_limit_reads_settings(spark, sf_tiny, limit, setting):
         assert out.filter(F.col("amount") <= bound).count() == 0 and out.count() > 0
     finally:
         spark.conf.unset("spark.eddyline.job.limit")
+
+
+def test_word_count_job_reads_plain_text(spark, tmp_path):
+    from eddyline.plans.lines import word_count_job
+
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "a.txt").write_text("hadoop hive\nflink spark\nflink hive hbase\n")
+    out = word_count_job(spark, str(src), str(tmp_path / "out"), text=True)
+    assert {r.word: r["count"] for r in out.collect()} == {"hadoop": 1, "hive": 2, "flink": 2, "spark": 1, "hbase": 1}
+    lines = sorted(p.read_text() for p in (tmp_path / "out").glob("part-*"))
+    assert "hive-2" in "".join(lines)
