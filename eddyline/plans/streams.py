@@ -49,8 +49,10 @@ FROM (SELECT DISTINCT * FROM order_events) WHERE product IS NOT NULL GROUP BY lo
 class Replay:
     """A table staged as ordered stream files, with a checkpoint and an output folder."""
 
-    def __init__(self, spark: SparkSession, table: DataFrame, order_col: str, name: str, parts: int = 2):
+    def __init__(self, spark: SparkSession, table: DataFrame, order_col: str, name: str, parts: int = 2,
+                 state_partitions: int | None = None):
         self.spark, self.table, self.order_col, self.parts = spark, table, order_col, parts
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.base = work_dir(spark, name)
         self.source, self.out, self.checkpoint = f"{self.base}/source", f"{self.base}/out", f"{self.base}/checkpoint"
         self.bounds = part_bounds(table, order_col, parts)
@@ -61,6 +63,21 @@ class Replay:
     def stream(self) -> DataFrame:
         return replay_source(self.spark, self.source, self.table.schema)
 
+    def start(self, start):
+        """Start a query with ``state_partitions`` shuffle (and state store) partitions.
+
+        A started stream keeps its own copy of the session settings, and a restarted
+        one keeps the partitioning recorded in its checkpoint, so the setting is only
+        changed around the start.
+        """
+        key = "spark.sql.shuffle.partitions"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(self.state_partitions))
+        try:
+            return start(self.stream())
+        finally:
+            self.spark.conf.set(key, before)
+
     def in_two_runs(self, start, first_parts: int | None = None, end_marker: DataFrame | None = None,
                     finish=run_to_end) -> None:
         """Run ``start(stream)`` over the first parts, stop, and restart over the rest.
@@ -70,11 +87,11 @@ class Replay:
         """
         first = self.parts // 2 if first_parts is None else first_parts
         self.stage(range(0, first))
-        finish(start(self.stream()))
+        finish(self.start(start))
         self.stage(range(first, self.parts))
         if end_marker is not None:
             stage_end_marker(end_marker, self.source)
-        finish(start(self.stream()))
+        finish(self.start(start))
 
 
 def _to_files(df: DataFrame, replay: Replay, mode: str = "append", every: str | None = None):
