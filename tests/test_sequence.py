@@ -44,3 +44,18 @@ def test_prefix_and_lags_match_brute_force(spark):
             total, best, prev = expect[r["seq"]]
             assert r["s"] == total and r["m"] == best, (rpb, r)
             assert [r["lag1_v"], r["lag2_v"], r["lag3_v"]] == prev, (rpb, r)
+
+
+def test_hot_key_spreads_over_blocks(spark):
+    from eddyline.operators.sequence import block_of, block_stats
+
+    rows = _rows(2000, seed=11)
+    df = spark.createDataFrame(rows, "seq long, key long, v long")
+    stats = block_stats(df, "seq")
+    blk, n = block_of(df, ["seq"], rows_per_block=100, stats=stats)
+    per_key = df.withColumn("b", blk).groupBy("key").agg(F.countDistinct("b").alias("blocks"),
+                                                         F.count(F.lit(1)).alias("rows"))
+    hot = per_key.orderBy(F.desc("rows")).first()
+    assert n > 10 and hot["blocks"] >= 10
+    biggest = df.withColumn("b", blk).groupBy("key", "b").count().agg(F.max("count")).first()[0]
+    assert biggest <= 2 * 100  # no (key, block) group is larger than about one block
