@@ -134,3 +134,12 @@ def test_resumed_totals_do_not_depend_on_the_split(spark, sf_tiny):
     three = sorted(tuple(r) for r in streams.keyed_running_total_resumed(spark, sf_tiny, parts=3).collect())
     table = sorted(tuple(r) for r in keyed.keyed_running_totals(spark, sf_tiny).collect())
     assert two == three == table
+
+
+def test_monitoring_stream_emits_the_batch_warnings(spark, sf_tiny):
+    out = streams.rack_alert_stream(spark, sf_tiny)
+    stream_w = sorted((r.rack_id, r.first_id, r.second_id, r.mean_temperature)
+                      for r in out.filter(F.col("kind") == "warning").collect())
+    batch_w = sorted((r.rack_id, r.first_id, r.second_id, r.mean_temperature)
+                     for r in racks.rack_heat_warnings(spark, sf_tiny).collect())
+    assert stream_w == batch_w
