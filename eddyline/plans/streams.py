@@ -20,7 +20,8 @@ from eddyline.session import work_dir
 from eddyline.sources.clients import (FolderDeliveryClient, FolderHashClient, deliver_in_groups,
                                       read_hash)
 from eddyline.sources.topic import encode_word_message, subscribe
-from eddyline.streaming.processors import CountWindowAverage, HeatPatterns, RunningTotal, TimerCounts
+from eddyline.streaming.processors import (CountWindowAverage, EventTimeHeatWarnings, HeatPatterns, RunningTotal,
+                                           TimerCounts)
 from eddyline.streaming.replay import (END_OF_STREAM_MS, far_future, part_bounds, replay_source, run_to_end,
                                        run_until_caught_up, stage_end_marker, stage_parts, use_rocksdb_state)
 from eddyline.plans import feeds, keyed, lines, orders, racks, words
@@ -32,6 +33,7 @@ KEYED_PENDING_STATE_SNAPSHOT_SQL = keyed.KEYED_PENDING_STATE_SNAPSHOT_SQL
 KEYED_THRESHOLD_FILTER_STREAM_SQL = keyed.KEYED_THRESHOLD_FILTER_SQL
 KEYED_TIMER_COUNTS_STREAM_SQL = keyed.KEYED_TIMER_COUNTS_SQL
 RACK_ALERT_STREAM_RESUMED_SQL = racks.RACK_HEAT_ALERTS_SQL
+RACK_HEAT_WARNINGS_EVENT_TIME_STREAM_SQL = racks.RACK_HEAT_WARNINGS_EVENT_TIME_SQL
 LATEST_GRADE_UPSERT_SQL = feeds.LATEST_GRADE_UPSERT_SQL
 WINDOWED_STREAM_WORD_COUNT_SQL = lines.WINDOWED_STREAM_WORD_COUNT_SQL
 TOPIC_MESSAGE_RELAY_STREAM_SQL = words.TOPIC_MESSAGE_RELAY_SQL
@@ -221,6 +223,29 @@ def rack_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(replay.out)
 
 
+def rack_heat_warnings_event_time_stream(spark: SparkSession, folder: str, lateness: str = "15 minutes"
+                                         ) -> DataFrame:
+    """Heat warnings on the sensors' clock from the arrival-ordered stream, across a restart.
+
+    Readings are released per rack in event-time order once the watermark (``lateness``
+    behind the newest sensor time) passes them, so readings arriving up to ``lateness``
+    late still take their place in the sequence.
+    """
+    use_rocksdb_state(spark)
+    readings = read_table(spark, folder, "rack_readings")
+    replay = Replay(spark, readings, "arrival_ts", "rack-event-time")
+
+    def start(stream: DataFrame):
+        out = stream.withWatermark("event_ts", lateness).groupBy("rack_id").transformWithStateInPandas(
+            statefulProcessor=EventTimeHeatWarnings(), outputStructType=EventTimeHeatWarnings.OUTPUT,
+            outputMode="Append", timeMode="EventTime")
+        return _to_files(out, replay)
+
+    marker = far_future(readings.filter(F.col("kind").isNotNull()), "event_ts")
+    replay.in_two_runs(start, end_marker=marker)
+    return spark.read.parquet(replay.out)
+
+
 def rack_alert_stream_resumed(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts of the monitoring stream after a stop and a restart from the checkpoint."""
     out = rack_alert_stream(spark, folder)
