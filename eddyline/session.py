@@ -7,6 +7,7 @@ callers that run without one (unit tests, a laptop) set it before calling.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,11 +36,17 @@ def build_session(master: str | None = None, app: str = "eddyline",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster, as configured on the session."""
+    """The shared checkpoint folder of the cluster, as configured on the session.
+
+    A session that runs wholly on one machine gets a temporary folder when none is set.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.split("[")[0] == "local":
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eddyline-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "
