@@ -132,10 +132,10 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     names of special tokens inside a text become those tokens, as the tokenizers library
     does. Repeated rows are encoded each; an empty text has no tokens.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(compile_vocabulary(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(compile_vocabulary(vocabulary)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
+        automaton = Automaton(**shared.value)
         split = regex.compile(SPLIT)
         names = "|".join(map(regex.escape, sorted(automaton.special, key=len, reverse=True)))
         special = regex.compile(f"({names})") if names else None

@@ -173,7 +173,7 @@ def score_texts(docs: DataFrame, training: Column, share: float = SHARE, block_b
     grams = (examples.mapInArrow(ngrams, "gram long, c long").groupBy("gram").agg(F.sum("c").alias("c"))
              .filter(F.col("c") >= least).collect())  # at most 1 / share rows of each order
     automaton = docs.sparkSession.sparkContext.broadcast(
-        compile_automaton(common, often, alone(often), {r["gram"]: r["c"] for r in grams}))
+        vars(compile_automaton(common, often, alone(often), {r["gram"]: r["c"] for r in grams})))
 
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(length // block_bytes) + 1
@@ -192,7 +192,7 @@ def score_texts(docs: DataFrame, training: Column, share: float = SHARE, block_b
     wanted = texts.mapInArrow(needed, "block int, word long").distinct().join(counts, "word")
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        model = automaton.value
+        model = Automaton(**automaton.value)
         words = right.column("word").to_numpy().view(np.uint64)
         order = np.argsort(words)
         words, c = np.append(words[order], np.iinfo(np.uint64).max), np.append(right.column("c").to_numpy()[order], 0)

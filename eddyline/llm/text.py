@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column
@@ -39,11 +38,20 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+class _PowerTables(dict):
+    """Powers of the base and of its inverse by table size, computed once in each process."""
+
+    def __missing__(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
+        up[0] = down[0] = 1
+        self[size] = np.cumprod(up), np.cumprod(down)
+        return self[size]
+
+    def __reduce__(self):
+        return type(self), ()  # workers compute their own
+
+
+_POWERS = _PowerTables()
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -58,7 +66,7 @@ def _hash_piece(piece: bytes) -> tuple[np.ndarray, np.ndarray]:
     b = np.frombuffer(piece, np.uint8)
     edge = np.flatnonzero(np.diff((b != 32).view(np.int8), prepend=0, append=0))
     start, end = edge[::2], edge[1::2]
-    up, down = _powers(1 << max(20, len(b).bit_length()))
+    up, down = _POWERS[1 << max(20, len(b).bit_length())]
     total = np.zeros(len(b) + 1, np.uint64)
     np.cumsum((b.astype(np.uint64) + np.uint64(1)) * up[: len(b)], out=total[1:])
     return start, mix((total[end] - total[start]) * down[start])
