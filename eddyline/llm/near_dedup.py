@@ -3,7 +3,8 @@
 A text is its set of five-word runs. Each tree of the forest sorts the texts by a MinHash
 signature of its own; texts below one trie node share a signature prefix. Whole signatures
 merge the closest texts first; prefixes are then shortened until pairs at the threshold
-are found with the wanted recall. Every link is verified on the full sets.
+are found with the wanted recall. Pairs whose signatures rule out a link are passed over;
+every link is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -39,6 +40,24 @@ def prefix_lengths(trees: int = TREES, depth: int = DEPTH, threshold: float = TH
     return sorted({depth, length}, reverse=True)
 
 
+def maybe_similar(a: Column, b: Column, threshold: float = THRESHOLD) -> Column:
+    """Whether two signatures leave room for a similarity of ``threshold``.
+
+    Signatures are arrays of TREES longs with one byte for each of DEPTH hashes. The share of
+    equal bytes estimates the similarity; only pairs four standard deviations below the
+    threshold are ruled out, which loses fewer than 1 in 10,000 of the pairs at it.
+    """
+    hashes = TREES * DEPTH
+    least = threshold - 4 * (threshold * (1 - threshold) / hashes) ** 0.5
+    differing = F.lit(0)
+    for tree in range(TREES):
+        bits = F.get(a, F.lit(tree)).bitwiseXOR(F.get(b, F.lit(tree)))
+        for fold in (4, 2, 1):  # the lowest bit of a byte becomes 1 if any of its bits is
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, fold))
+        differing = differing + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return differing <= int((1 - least) * hashes)
+
+
 def _shingles(texts: list[bytes | None]) -> Iterator[np.ndarray]:
     """The distinct five-word runs of each text; a shorter text with words is one run."""
     words, bounds = hashed_words(texts, ALNUM_WORDS)
@@ -65,7 +84,7 @@ def _forest(trees: int, depth: int, lengths: list[int]):
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                ids, digests, sizes, keys = [], [], [], []
+                ids, digests, keys, bytes_ = [], [], [], []
                 for doc, runs in zip(part.column(0).to_pylist(), _shingles(part.column(1).cast(pa.binary()).to_pylist())):
                     if not len(runs):
                         continue
@@ -78,11 +97,11 @@ def _forest(trees: int, depth: int, lengths: list[int]):
                         level[d + 1] = node
                     ids.append(doc)
                     digests.append(digest.tobytes())
-                    sizes.append(len(runs))
                     keys.append([level[n].view(np.int64).tolist() for n in lengths])
+                    bytes_.append(sig.astype(np.uint8).view(np.int64)[:, 0].tolist())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()),
-                     pa.array(keys, pa.list_(pa.list_(pa.int64())))], ["doc_id", "digest", "n", "keys"])
+                    [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.list_(pa.int64()))),
+                     pa.array(bytes_, pa.list_(pa.int64()))], ["doc_id", "digest", "keys", "signature"])
 
     return run
 
@@ -114,7 +133,7 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     lengths = prefix_lengths(threshold=threshold)
     text = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
-    forest = stored(text.mapInArrow(_forest(TREES, DEPTH, lengths), "doc_id long, digest binary, n int, keys array<array<long>>"),
+    forest = stored(text.mapInArrow(_forest(TREES, DEPTH, lengths), "doc_id long, digest binary, keys array<array<long>>, signature array<long>"),
                     "forest")
     sets = stored(forest.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "sets")
     firsts = sets.select("id")
@@ -123,9 +142,14 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     edges = None
     labels = None
     for level in range(len(lengths)):
-        trie = nodes.select(F.col("doc_id").alias("id"), F.explode(F.col("keys")[level]).alias("node"))
-        found = _star_pairs(trie) if labels is None else _cross_pairs(trie, labels)
-        pairs = stored(found.distinct(), "pairs")
+        trie = nodes.select(F.col("doc_id").alias("id"), "signature", F.explode(F.col("keys")[level]).alias("node"))
+        found = _star_pairs(trie.drop("signature")) if labels is None else _cross_pairs(trie, labels, threshold)
+        pairs = found.distinct()
+        if labels is None:
+            for end in ("a", "b"):
+                pairs = pairs.join(nodes.select(F.col("doc_id").alias(end), F.col("signature").alias(f"s{end}")), end)
+            pairs = pairs.filter(maybe_similar(F.col("sa"), F.col("sb"), threshold)).select("a", "b")
+        pairs = stored(pairs, "pairs")
         links = _verified(text, pairs, threshold)
         edges = stored(links if edges is None else edges.unionByName(links), "links")
         labels = components(edges)
@@ -150,16 +174,21 @@ def _star_pairs(trie: DataFrame) -> DataFrame:
     return trie.join(hubs, "node").filter("a < id").select("a", F.col("id").alias("b"))
 
 
-def _cross_pairs(trie: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs below one trie node whose texts are in different classes so far."""
-    t = trie.join(labels, "id", "left").select("node", "id", F.coalesce("label", "id").alias("class"))
+def _cross_pairs(trie: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Likely pairs below one trie node whose texts are in different classes so far."""
+    t = trie.join(labels, "id", "left").select("node", "id", "signature", F.coalesce("label", "id").alias("class"), F.isnull("label").alias("single"))
     mixed = t.groupBy("node").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).filter("lo < hi").select("node")
     t = stored(t.join(stored(mixed, "mixed-nodes"), "node"), "mixed")
-    classes = t.select("node", "class").distinct()
-    between = (classes.withColumnRenamed("class", "ca").join(classes.withColumnRenamed("class", "cb"), "node").filter("ca < cb"))
-    return (between.join(t.select("node", F.col("class").alias("ca"), F.col("id").alias("x")), ["node", "ca"])
-            .join(t.select("node", F.col("class").alias("cb"), F.col("id").alias("y")), ["node", "cb"])
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+    x, y = (t.select("node", F.col("id").alias(i), F.col("signature").alias(f"s{i}"), F.col("class").alias(f"c{i}"), F.col("single").alias(f"single_{i}"))
+            for i in "xy")
+    likely = maybe_similar(F.col("sx"), F.col("sy"), threshold)
+    found = x.filter("single_x").join(y.withColumnRenamed("node", "n"), (F.col("node") == F.col("n")) & F.expr("not single_y or x < y") & likely)
+    # members of two classes meet only where both classes do, so no class is paired with itself
+    classes = t.filter("not single").select("node", "class").distinct()
+    between = classes.withColumnRenamed("class", "cx").join(classes.withColumnRenamed("class", "cy"), "node").filter("cx < cy")
+    apart = between.join(x, ["node", "cx"]).withColumnsRenamed({"node": "n", "cy": "other"})
+    merged = apart.join(y, (F.col("n") == F.col("node")) & (F.col("other") == F.col("cy")) & likely)
+    return found.select("x", "y").unionByName(merged.select("x", "y")).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
 def _verified(text: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
