@@ -10,6 +10,7 @@ copies are kept as references, so the table is as small as the list of merges.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,7 +21,10 @@ from pyspark.sql import DataFrame
 
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_CACHED_WORDS = 400_000
+#: A space between white space, or at the end after white space; these belong to longer gaps.
+_WIDE_GAP = re.compile(r"\s \s|\s \Z")
+_CACHED_PIECES = 150_000
+_CACHED_PAIRS = 200_000
 _ROWS = 256
 
 
@@ -44,6 +48,17 @@ class Automaton:
     arcs: dict[bytes, int] = field(default_factory=dict)
     longest: int = 1
     known: dict[str, list[int]] = field(default_factory=dict)
+    pairs: dict[int, bool] = field(default_factory=dict)
+
+    def joins(self, a: int, b: int) -> bool:
+        """Whether token ``b`` may follow ``a`` in a correct encoding, remembered for pairs met lately."""
+        pair = a * len(self.labels) + b
+        known = self.pairs.get(pair)
+        if known is None:
+            if len(self.pairs) >= _CACHED_PAIRS:
+                self.pairs.clear()
+            known = self.pairs[pair] = self.follows(a, b, len(self.labels))
+        return known
 
     def follows(self, a: int, b: int, merges: int) -> bool:
         """Whether token ``b`` may follow ``a`` once the first ``merges`` merges are in."""
@@ -60,36 +75,54 @@ class Automaton:
                 b = self.left[b]
 
     def encode_word(self, word: bytes) -> list[int]:
-        """Walk the word once; each prefix has exactly one last token whose path is unbroken."""
-        end = len(self.labels)
-        last = [-1] * (len(word) + 1)
-        for i in range(1, len(word) + 1):
-            for j in range(max(0, i - self.longest), i):
-                token = self.arcs.get(word[j:i])
-                if token is not None and (j == 0 or self.follows(last[j], token, end)):
-                    last[i] = token
+        """Follow the longest arcs whose states may follow each other.
+
+        A path without a broken arc is the encoding of what it has read, so a position where it
+        cannot go on lies on no other path either and is passed over from then on.
+        """
+        if word in self.arcs:
+            return [self.arcs[word]]
+        size, longest = len(word), self.longest
+        ids: list[int] = []
+        closed: set[int] = set()
+        i, j = 0, min(size, longest)
+        while i < size:
+            while j > i:
+                token = self.arcs.get(word[i:j])
+                if token is not None and j not in closed and (not ids or self.joins(ids[-1], token)):
                     break
-        ids, i = [], len(word)
-        while i:
-            ids.append(last[i])
-            i -= len(self.labels[last[i]])
-        return ids[::-1]
+                j -= 1
+            if j > i:
+                ids.append(token)
+                i, j = j, min(size, j + longest)
+            else:
+                closed.add(i)
+                j = i - 1
+                i -= len(self.labels[ids.pop()])
+        return ids
 
     def encode(self, text: str, split: regex.Pattern, special: regex.Pattern | None) -> list[int]:
         ids: list[int] = []
         for part in special.split(text) if special else [text]:
             if part in self.special:
                 ids.append(self.special[part])
-                continue
-            for word in split.findall(part):
-                known = self.known.get(word)
-                if known is None:
-                    if len(self.known) >= _CACHED_WORDS:
-                        self.known.clear()
-                    known = self.known[word] = self.encode_word(word.encode())
-                ids += known
+            elif _WIDE_GAP.search(part):
+                ids += self._encode_piece(part, split)
+            else:  # a word always starts at a lone space, so what lies between spaces can be looked up whole
+                first, *rest = part.split(" ")
+                ids += self._encode_piece(first, split)
+                for piece in rest:
+                    known = self.known.get(piece)
+                    if known is None:
+                        if len(self.known) >= _CACHED_PIECES:
+                            self.known.clear()
+                        known = self.known[piece] = self._encode_piece(" " + piece, split)
+                    ids += known
         return ids
 
+    def _encode_piece(self, piece: str, split: regex.Pattern) -> list[int]:
+        return [i for word in split.findall(piece) for i in self.encode_word(word.encode())]
+
 
 def compile_vocabulary(path: str) -> Automaton:
     """Build the automaton of a byte-level BPE vocabulary in the tokenizers JSON format."""
