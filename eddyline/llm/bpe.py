@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A space between white space, or at the end after white space; these belong to longer gaps.
 _WIDE_GAP = re.compile(r"\s \s|\s \Z")
-_CACHED_PIECES = 150_000
+_CACHED_PIECES = 250_000
 _CACHED_PAIRS = 200_000
 _ROWS = 256
 
@@ -168,7 +168,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vars(compile_vocabulary(vocabulary)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Automaton(**shared.value)
+        automaton = Automaton(**shared.value | {"known": {}, "pairs": {}})  # what a task remembers goes with it
         split = regex.compile(SPLIT)
         names = "|".join(map(regex.escape, sorted(automaton.special, key=len, reverse=True)))
         special = regex.compile(f"({names})") if names else None
