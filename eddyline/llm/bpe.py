@@ -195,8 +195,8 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
             for at in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(at, _ROWS)
                 ids = part.column(1)
-                values, offsets = ids.values.to_numpy().tolist(), ids.offsets.to_pylist()
-                texts = [b"".join(map(emit, values[i:j])).decode("utf-8", "replace") for i, j in zip(offsets, offsets[1:])]
+                values, offsets = ids.values.to_numpy(), ids.offsets.to_pylist()  # of the whole batch
+                texts = [b"".join(map(emit, values[i:j].tolist())).decode("utf-8", "replace") for i, j in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
