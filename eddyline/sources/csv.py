@@ -14,8 +14,8 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
 
 # a comma with an even number of double quotes after it lies outside any quoted field
 _COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def unquote(field: Column) -> Column:
