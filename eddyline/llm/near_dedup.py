@@ -3,8 +3,9 @@
 A text is its set of five-word runs. Each tree of the forest sorts the texts by a MinHash
 signature of its own; texts below one trie node share a signature prefix. Whole signatures
 merge the closest texts first; prefixes are then shortened until pairs at the threshold
-are found with the wanted recall. Pairs whose signatures rule out a link are passed over;
-every link is verified on the full sets.
+are found with the wanted recall. There, texts meet the centres of classes before they meet
+each other. Pairs whose signatures rule out a link are passed over; every link is verified
+on the full sets.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ THRESHOLD = 0.8
 TREES = 20
 DEPTH = 8
 RECALL = 0.999
+SAMPLE = 512  # hashes of a set that are compared before whole sets are
 
 _MANY = 2048  # shingles hashed at once
 
@@ -40,22 +42,28 @@ def prefix_lengths(trees: int = TREES, depth: int = DEPTH, threshold: float = TH
     return sorted({depth, length}, reverse=True)
 
 
+def least_share(threshold: float, sample: int) -> float:
+    """The smallest estimate from ``sample`` hashes that leaves room for a similarity of ``threshold``.
+
+    It lies four standard deviations below, which loses fewer than 1 in 10,000 of the pairs at the threshold.
+    """
+    return threshold - 4 * (threshold * (1 - threshold) / sample) ** 0.5
+
+
 def maybe_similar(a: Column, b: Column, threshold: float = THRESHOLD) -> Column:
     """Whether two signatures leave room for a similarity of ``threshold``.
 
     Signatures are arrays of TREES longs with one byte for each of DEPTH hashes. The share of
-    equal bytes estimates the similarity; only pairs four standard deviations below the
-    threshold are ruled out, which loses fewer than 1 in 10,000 of the pairs at it.
+    equal bytes estimates the similarity.
     """
     hashes = TREES * DEPTH
-    least = threshold - 4 * (threshold * (1 - threshold) / hashes) ** 0.5
     differing = F.lit(0)
     for tree in range(TREES):
         bits = F.get(a, F.lit(tree)).bitwiseXOR(F.get(b, F.lit(tree)))
         for fold in (4, 2, 1):  # the lowest bit of a byte becomes 1 if any of its bits is
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, fold))
         differing = differing + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
-    return differing <= int((1 - least) * hashes)
+    return differing <= int((1 - least_share(threshold, hashes)) * hashes)
 
 
 def _shingles(texts: list[bytes | None]) -> Iterator[np.ndarray]:
@@ -76,41 +84,51 @@ def _signature(runs: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return best
 
 
-def _forest(trees: int, depth: int, lengths: list[int]):
-    """A task body: texts to a digest of their shingle set and one key per tree and prefix length."""
+def _forest(trees: int, depth: int):
+    """A task body: texts to a digest of their shingle set and their signatures."""
     factors = np.random.default_rng(5).integers(1, 1 << 63, trees * depth, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                ids, digests, keys, bytes_ = [], [], [], []
+                ids, digests, signatures = [], [], []
                 for doc, runs in zip(part.column(0).to_pylist(), _shingles(part.column(1).cast(pa.binary()).to_pylist())):
                     if not len(runs):
                         continue
-                    sig = _signature(runs, factors).reshape(trees, depth)
-                    digest = np.array([mix(runs).sum(), mix(runs ^ np.uint64(0x5BD1E995)).sum()])
-                    node = np.arange(1, trees + 1, dtype=np.uint64)
-                    level = {}
-                    for d in range(depth):
-                        node = mix(node + sig[:, d])
-                        level[d + 1] = node
                     ids.append(doc)
-                    digests.append(digest.tobytes())
-                    keys.append([level[n].view(np.int64).tolist() for n in lengths])
-                    bytes_.append(sig.astype(np.uint8).view(np.int64)[:, 0].tolist())
+                    digests.append(np.array([mix(runs).sum(), mix(runs ^ np.uint64(0x5BD1E995)).sum()]).tobytes())
+                    sig = mix(_signature(runs, factors)).reshape(trees, depth)
+                    signatures.append(sig.astype(np.uint8).view(np.int64)[:, 0].tolist())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.list_(pa.int64()))),
-                     pa.array(bytes_, pa.list_(pa.int64()))], ["doc_id", "digest", "keys", "signature"])
+                    [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int64()))],
+                    ["doc_id", "digest", "signature"])
 
     return run
 
 
+def _prefix(signature: Column, tree: int, length: int) -> Column:
+    """The first ``length`` hashes of the signature that ``tree`` sorts by."""
+    return F.get(signature, F.lit(tree)).bitwiseAND(F.lit((1 << 8 * length) - 1 if length < 8 else -1))
+
+
+def _trie(nodes: DataFrame, length: int) -> DataFrame:
+    """One row for each text and tree: ``id``, ``tree`` and the trie ``node`` at depth ``length``."""
+    at = F.posexplode(F.array(*[F.xxhash64(F.lit(t), _prefix(F.col("signature"), t, length)) for t in range(TREES)]))
+    return nodes.select("id", at.alias("tree", "node"))
+
+
+def _first_meeting(a: Column, b: Column, length: int) -> Column:
+    """The first tree in which two signatures share a node at depth ``length``."""
+    return F.coalesce(*[F.when(_prefix(a, t, length) == _prefix(b, t, length), F.lit(t)) for t in range(TREES)])
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task body: texts to their sorted shingle hashes."""
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
             part = batch.slice(at, 512)
-            sets = [s.view(np.int64) for s in _shingles(part.column(1).cast(pa.binary()).to_pylist())]
+            sets = [(s ^ np.uint64(1 << 63)).view(np.int64) for s in _shingles(part.column(1).cast(pa.binary()).to_pylist())]
             offsets = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
             values = np.concatenate(sets) if sets else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -131,28 +149,22 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     is compared unless its texts are in one class already, so a class never lacks a member
     for want of a comparison; pairs at the threshold share a node with probability 0.999.
     """
-    lengths = prefix_lengths(threshold=threshold)
+    whole, shorter = DEPTH, prefix_lengths(threshold=threshold)[-1]
     text = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
-    forest = stored(text.mapInArrow(_forest(TREES, DEPTH, lengths), "doc_id long, digest binary, keys array<array<long>>, signature array<long>"),
-                    "forest")
+    forest = stored(text.mapInArrow(_forest(TREES, DEPTH), "doc_id long, digest binary, signature array<long>"), "forest")
     sets = stored(forest.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "sets")
     firsts = sets.select("id")
-    nodes = forest.join(firsts, forest.doc_id == firsts.id, "left_semi")
-
-    edges = None
-    labels = None
-    for level in range(len(lengths)):
-        trie = nodes.select(F.col("doc_id").alias("id"), "signature", F.explode(F.col("keys")[level]).alias("node"))
-        found = _star_pairs(trie.drop("signature")) if labels is None else _cross_pairs(trie, labels, threshold)
-        pairs = found.distinct()
-        if labels is None:
-            for end in ("a", "b"):
-                pairs = pairs.join(nodes.select(F.col("doc_id").alias(end), F.col("signature").alias(f"s{end}")), end)
-            pairs = pairs.filter(maybe_similar(F.col("sa"), F.col("sb"), threshold)).select("a", "b")
-        pairs = stored(pairs, "pairs")
-        links = _verified(text, pairs, threshold)
-        edges = stored(links if edges is None else edges.unionByName(links), "links")
-        labels = components(edges)
+    nodes = forest.join(firsts, forest.doc_id == firsts.id, "left_semi").select(F.col("doc_id").alias("id"), "signature")
+
+    edges = _verified(text, _likely(_star_pairs(_trie(nodes, whole)), nodes, threshold), threshold)
+    labels = components(edges)
+    mixed = _mixed(_trie(nodes, shorter), labels)
+    centred = _likely(_centre_pairs(mixed, edges), nodes, threshold)
+    edges = stored(edges.unionByName(_verified(text, centred, threshold)), "links")
+    labels = components(edges)
+    crossed = _cross_pairs(_mixed(mixed.select("id", "tree", "node"), labels), nodes, shorter, threshold)
+    edges = stored(edges.unionByName(_verified(text, crossed, threshold)), "links")
+    labels = components(edges)
 
     degree = edges.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
     node = (sets.join(labels, "id", "left").join(degree, "id", "left")
@@ -169,19 +181,48 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def _star_pairs(trie: DataFrame) -> DataFrame:
-    """Link every text below a trie node to the node's smallest id."""
+    """Pair each text with one hub, the smallest id below a trie node, that it meets in the most trees."""
     hubs = stored(trie.groupBy("node").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "hubs")
-    return trie.join(hubs, "node").filter("a < id").select("a", F.col("id").alias("b"))
+    met = trie.join(hubs, "node").filter("a < id").groupBy("id", "a").agg(F.count(F.lit(1)).alias("trees"))
+    return met.groupBy("id").agg(F.max_by("a", F.struct("trees", -F.col("a"))).alias("a")).select("a", F.col("id").alias("b"))
 
 
-def _cross_pairs(trie: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """Likely pairs below one trie node whose texts are in different classes so far."""
-    t = trie.join(labels, "id", "left").select("node", "id", "signature", F.coalesce("label", "id").alias("class"), F.isnull("label").alias("single"))
+def _mixed(trie: DataFrame, labels: DataFrame) -> DataFrame:
+    """The trie nodes with texts of different classes: ``tree``, ``node``, ``id``, ``class``, ``single``."""
+    t = trie.join(labels, "id", "left").select(
+        "tree", "node", "id", F.coalesce("label", "id").alias("class"), F.isnull("label").alias("single"))
     mixed = t.groupBy("node").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).filter("lo < hi").select("node")
-    t = stored(t.join(stored(mixed, "mixed-nodes"), "node"), "mixed")
-    x, y = (t.select("node", F.col("id").alias(i), F.col("signature").alias(f"s{i}"), F.col("class").alias(f"c{i}"), F.col("single").alias(f"single_{i}"))
-            for i in "xy")
-    likely = maybe_similar(F.col("sx"), F.col("sy"), threshold)
+    return stored(t.join(stored(mixed, "mixed-nodes"), "node"), "mixed")
+
+
+def _centre_pairs(mixed: DataFrame, edges: DataFrame) -> DataFrame:
+    """Pair single texts, and the centres of classes, with the centres of the classes they meet.
+
+    The centre of a class is its text with the most links. Most texts of a large group are
+    close to it, so few are left to be compared with each other.
+    """
+    degree = edges.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    centres = stored(mixed.filter("not single").select("id", "class").distinct().join(degree, "id")
+                     .groupBy("class").agg(F.max_by("id", F.struct("links", -F.col("id"))).alias("centre")), "centres")
+    classes = mixed.filter("not single").select("node", "class").distinct().join(centres, "class")
+    singles = mixed.filter("single").select("node", F.col("id").alias("x"))
+    pairs = singles.unionByName(classes.select("node", F.col("centre").alias("x"))).join(classes, "node").filter("x <> centre")
+    return pairs.select(F.least("x", "centre").alias("a"), F.greatest("x", "centre").alias("b")).distinct()
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose signatures leave room for a link."""
+    for end in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("id").alias(end), F.col("signature").alias(f"s{end}")), end)
+    return pairs.filter(maybe_similar(F.col("sa"), F.col("sb"), threshold)).select("a", "b")
+
+
+def _cross_pairs(mixed: DataFrame, nodes: DataFrame, length: int, threshold: float) -> DataFrame:
+    """Likely pairs below one trie node whose texts are in different classes so far, each from the first tree where they meet."""
+    t = stored(mixed.join(nodes, "id"), "signed")
+    x, y = (t.select("node", F.col("tree").alias(f"t{i}"), F.col("id").alias(i), F.col("signature").alias(f"s{i}"),
+                     F.col("class").alias(f"c{i}"), F.col("single").alias(f"single_{i}")) for i in "xy")
+    likely = (_first_meeting(F.col("sx"), F.col("sy"), length) == F.col("tx")) & maybe_similar(F.col("sx"), F.col("sy"), threshold)
     found = x.filter("single_x").join(y.withColumnRenamed("node", "n"), (F.col("node") == F.col("n")) & F.expr("not single_y or x < y") & likely)
     # members of two classes meet only where both classes do, so no class is paired with itself
     classes = t.filter("not single").select("node", "class").distinct()
@@ -193,12 +234,32 @@ def _cross_pairs(trie: DataFrame, labels: DataFrame, threshold: float) -> DataFr
 
 def _verified(text: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets reach the threshold."""
+    pairs = stored(pairs, "pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
     sets = stored(text.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text")
                   .mapInArrow(_shingle_sets, "id long, runs array<long>"), "shingle-sets")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("ra")), "a")
+    heads = sets.select("id", F.slice("runs", 1, SAMPLE).alias("runs"))
+    close = _with_sets(pairs, heads).filter(sampled_jaccard(F.col("ra"), F.col("rb")) >= least_share(threshold, SAMPLE)).select("a", "b")
+    both = _with_sets(stored(close, "close-pairs"), sets)
+    return stored(both.filter(jaccard(F.col("ra"), F.col("rb")) >= threshold).select("a", "b"), "verified")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the shingles of both texts, ``ra`` and ``rb``."""
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("ra")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("rb")), "b"))
-    return both.filter(jaccard(F.col("ra"), F.col("rb")) >= threshold).select("a", "b")
+
+
+def sampled_jaccard(a: Column, b: Column, size: int = SAMPLE) -> Column:
+    """Jaccard similarity estimated from the ``size`` smallest hashes of each set, both sorted.
+
+    Up to the smaller of the two last hashes, the lists hold every element of either set: a
+    random sample of their union. Sets of fewer than ``size`` elements have no such end.
+    """
+    end = F.least(*[F.when(F.size(x) == size, F.element_at(x, -1)) for x in (a, b)])
+    upto = [F.when(end.isNull(), F.size(x)).otherwise(F.size(F.filter(x, lambda v: v <= end))) for x in (a, b)]
+    shared = F.size(F.array_intersect(a, b))
+    return shared / (upto[0] + upto[1] - shared)
 
 
 def jaccard(a: Column, b: Column) -> Column:
