@@ -34,6 +34,23 @@ FROM {view}
 GROUP BY user_id, session_window(rowtime, '{gap}')
 """
 
+# sessions within each hour first, so that one user's orders are spread over tasks; those that
+# touch across an hour are then joined, each as long as it already is
+SESSION_TOTALS_BY_HOUR_SPARK_SQL = """
+WITH hourly AS (
+    SELECT user_id, session_window.start AS first_ts, session_window.end AS last_ts, sum(amount) AS amount
+    FROM {view}
+    GROUP BY user_id, date_trunc('HOUR', rowtime), session_window(rowtime, '{gap}')
+)
+SELECT user_id,
+       session_window.start AS session_start,
+       session_window.end AS session_end,
+       session_window.end - INTERVAL 1 MILLISECOND AS session_rowtime,
+       CAST(sum(amount) AS BIGINT) AS amount_sum
+FROM hourly
+GROUP BY user_id, session_window(first_ts, concat(unix_micros(last_ts) - unix_micros(first_ts), ' microseconds'))
+"""
+
 ORDER_SESSION_TOTALS_SQL = f"""
 WITH o AS {TIMED_ONCE},
 s AS (SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, order_id) <= 10000
@@ -56,10 +73,10 @@ def order_session_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user amount totals in event-time sessions with a 10 s gap, in SQL.
 
     Orders exactly one gap apart share a session; the session ends one gap after its
-    last order and its rowtime is the end minus 1 ms.
+    last order and its rowtime is the end minus 1 ms. Every timed order counts, however late.
     """
     view = register_order_view(spark, folder)
-    return spark.sql(SESSION_TOTALS_SPARK_SQL.format(view=view, gap="10 seconds"))
+    return spark.sql(SESSION_TOTALS_BY_HOUR_SPARK_SQL.format(view=view, gap="10 seconds"))
 
 
 # --------------------------------------------------------------------------------------

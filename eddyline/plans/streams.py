@@ -1,10 +1,10 @@
 """Long-running stream jobs, replayed from the recorded tables.
 
-Each job reads its table as a stream of ordered files (see
+Each job reads its table as a stream of ordered parts (see
 :mod:`eddyline.streaming.replay`), keeps its state and source position in a checkpoint
 under the cluster's checkpoint folder, and writes to an exactly-once sink. Jobs that
-promise to survive restarts are run in two parts: stopped after the first files and
-restarted from the checkpoint for the rest. Each returns the final content of its sink.
+promise to survive restarts are stopped after each part and
+restarted from the checkpoint for the next. Each returns the final content of its sink.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from eddyline.sources.topic import encode_word_message, subscribe
 from eddyline.streaming.processors import (CountWindowAverage, EventTimeHeatWarnings, HeatPatterns, RunningTotal,
                                            TimerCounts)
 from eddyline.streaming.replay import (END_OF_STREAM_MS, far_future, part_bounds, replay_source, run_to_end,
-                                       run_until_caught_up, stage_end_marker, stage_parts, use_rocksdb_state)
+                                       run_until_caught_up, stage_end_marker, stage_part, use_rocksdb_state)
 from eddyline.plans import feeds, keyed, lines, orders, racks, words
 from eddyline.tables import read_table, table_path
 
@@ -48,19 +48,20 @@ FROM (SELECT DISTINCT * FROM order_events) WHERE product IS NOT NULL GROUP BY lo
 """
 
 
+ROWS_PER_BATCH = 10_000_000
+
+
 class Replay:
     """A table staged as ordered stream files, with a checkpoint and an output folder."""
 
-    def __init__(self, spark: SparkSession, table: DataFrame, order_col: str, name: str, parts: int = 2,
+    def __init__(self, spark: SparkSession, table: DataFrame, order_col: str, name: str, parts: int | None = None,
                  state_partitions: int | None = None):
-        self.spark, self.table, self.order_col, self.parts = spark, table, order_col, parts
+        self.spark, self.table, self.order_col = spark, table, order_col
+        self.parts = parts or max(2, -(-table.count() // ROWS_PER_BATCH))
         self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.base = work_dir(spark, name)
         self.source, self.out, self.checkpoint = f"{self.base}/source", f"{self.base}/out", f"{self.base}/checkpoint"
-        self.bounds = part_bounds(table, order_col, parts)
-
-    def stage(self, parts: range) -> None:
-        stage_parts(self.table, self.order_col, self.source, self.bounds, parts)
+        self.bounds = part_bounds(table, order_col, self.parts)
 
     def stream(self) -> DataFrame:
         return replay_source(self.spark, self.source, self.table.schema)
@@ -80,20 +81,17 @@ class Replay:
         finally:
             self.spark.conf.set(key, before)
 
-    def in_two_runs(self, start, first_parts: int | None = None, end_marker: DataFrame | None = None,
-                    finish=run_to_end) -> None:
-        """Run ``start(stream)`` over the first parts, stop, and restart over the rest.
+    def in_runs(self, start, end_marker: DataFrame | None = None, finish=run_to_end) -> None:
+        """Run ``start(stream)`` over each part in turn, restarting it from its checkpoint.
 
         ``end_marker`` is a far-future row (see :func:`far_future`) for a bounded replay
         whose windows must all close at the end.
         """
-        first = self.parts // 2 if first_parts is None else first_parts
-        self.stage(range(0, first))
-        finish(self.start(start))
-        self.stage(range(first, self.parts))
-        if end_marker is not None:
-            stage_end_marker(end_marker, self.source)
-        finish(self.start(start))
+        for part in range(self.parts):
+            stage_part(self.table, self.order_col, self.source, self.bounds, part)
+            if end_marker is not None and part == self.parts - 1:
+                stage_end_marker(end_marker, self.source)
+            finish(self.start(start))
 
 
 def _to_files(df: DataFrame, replay: Replay, mode: str = "append", every: str | None = None):
@@ -107,7 +105,7 @@ def _to_files(df: DataFrame, replay: Replay, mode: str = "append", every: str |
 # --------------------------------------------------------------------------------------
 # Keyed state across restarts
 
-def keyed_running_total_resumed(spark: SparkSession, folder: str, parts: int = 2) -> DataFrame:
+def keyed_running_total_resumed(spark: SparkSession, folder: str, parts: int | None = None) -> DataFrame:
     """Running totals per key kept in state; the job is stopped midway and resumed.
 
     The input is replayed in ``parts`` micro-batches; the result does not depend on it.
@@ -121,7 +119,7 @@ def keyed_running_total_resumed(spark: SparkSession, folder: str, parts: int = 2
             timeMode="None")
         return _to_files(out, replay)
 
-    replay.in_two_runs(start)
+    replay.in_runs(start)
     return spark.read.parquet(replay.out)
 
 
@@ -135,7 +133,7 @@ def pair_average_stream(spark: SparkSession, folder: str) -> Replay:
             outputMode="Append", timeMode="None")
         return _to_files(out, replay)
 
-    replay.in_two_runs(start)
+    replay.in_runs(start)
     return replay
 
 
@@ -177,7 +175,7 @@ def keyed_threshold_filter_stream(spark: SparkSession, folder: str, rules_path:
         return (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", replay.checkpoint)
                 .trigger(availableNow=True).start())
 
-    replay.in_two_runs(start)
+    replay.in_runs(start)
     return spark.read.parquet(replay.out).select("seq", "key", "value", "rule_id", "threshold")
 
 
@@ -200,7 +198,7 @@ def keyed_timer_counts_stream(spark: SparkSession, folder: str, delay_us: int =
             timeMode="EventTime")
         return _to_files(out, replay)
 
-    replay.in_two_runs(start, end_marker=far_future(values, "event_ts"))
+    replay.in_runs(start, end_marker=far_future(values, "event_ts"))
     return spark.read.parquet(replay.out)
 
 
@@ -219,7 +217,7 @@ def rack_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
             timeMode="None")
         return _to_files(out, replay)
 
-    replay.in_two_runs(start)
+    replay.in_runs(start)
     return spark.read.parquet(replay.out)
 
 
@@ -242,7 +240,7 @@ def rack_heat_warnings_event_time_stream(spark: SparkSession, folder: str, laten
         return _to_files(out, replay)
 
     marker = far_future(readings.filter(F.col("kind").isNotNull()), "event_ts")
-    replay.in_two_runs(start, end_marker=marker)
+    replay.in_runs(start, end_marker=marker)
     return spark.read.parquet(replay.out)
 
 
@@ -268,7 +266,7 @@ def keyed_batched_delivery(spark: SparkSession, folder: str, n: int = 2) -> Data
         return (stream.writeStream.foreachBatch(lambda b, e: deliver_in_groups(b, e, factory, n))
                 .option("checkpointLocation", replay.checkpoint).trigger(availableNow=True).start())
 
-    replay.in_two_runs(start)
+    replay.in_runs(start)
     return spark.read.schema("seq long, key long, value long, batch_id string").json(target)
 
 
@@ -303,7 +301,7 @@ def latest_grade_upsert(spark: SparkSession, folder: str, hash_name: str = "grad
         return (stream.writeStream.foreachBatch(lambda b, e: upsert_latest_grades(b, e, factory, hash_name))
                 .option("checkpointLocation", replay.checkpoint).trigger(availableNow=True).start())
 
-    replay.in_two_runs(start)
+    replay.in_runs(start)
     h = read_hash(spark, store, hash_name)
     return h.select(F.col("field").alias("name"),
                     F.regexp_extract("value", r"-(-?[0-9]+)$", 1).cast("int").alias("grade"),
@@ -332,7 +330,7 @@ def windowed_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
                             "word", "count")
         return _to_files(out, replay, every="1 second")
 
-    replay.in_two_runs(start, end_marker=far_future(text.filter(F.col("channel") == "docs"), "arrival_ts"),
+    replay.in_runs(start, end_marker=far_future(text.filter(F.col("channel") == "docs"), "arrival_ts"),
                        finish=run_until_caught_up)
     return spark.read.parquet(replay.out)
 
@@ -350,12 +348,16 @@ def topic_message_relay_stream(spark: SparkSession, folder: str, source_topic: s
     msgs = read_table(spark, folder, "word_messages")
     replay = Replay(spark, msgs, "publish_ts", "topic-relay")
 
-    def start(stream: DataFrame):
-        out = stream.filter(F.col("topic") == source_topic).select(
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        out = batch.filter(F.col("topic") == source_topic).select(
             F.lit(target_topic).alias("topic"), "partition", "msg_offset", "value")
-        return _to_files(out, replay)
+        out.sort("partition", "msg_offset").write.mode("overwrite").parquet(f"{replay.out}/batch={epoch_id}")
+
+    def start(stream: DataFrame):
+        return (stream.writeStream.foreachBatch(publish).option("checkpointLocation", replay.checkpoint)
+                .trigger(availableNow=True).start())
 
-    replay.in_two_runs(start)
+    replay.in_runs(start)
     return spark.read.parquet(replay.out).select("partition", "msg_offset", "value")
 
 
@@ -390,43 +392,43 @@ def topic_word_running_total_stream(spark: SparkSession, folder: str) -> DataFra
     def start(stream: DataFrame):
         return _to_files(word_running_totals(stream).withColumn("topic", F.lit("wordresu")), replay)
 
-    replay.in_two_runs(start)
+    replay.in_runs(start)
     return spark.read.parquet(replay.out).select("partition", "msg_offset", "word", "total", "timestamp")
 
 
-def word_minute_totals(records: DataFrame, pattern: str = "wordfreq\\..*", lateness: str = "10 minutes"
-                       ) -> DataFrame:
-    """Per word and event-time minute: messages and total frequency (stream or batch).
+def word_minute_totals(records: DataFrame, pattern: str = "wordfreq\\..*") -> DataFrame:
+    """Per word and event-time minute: messages and total frequency.
 
     Subscribes by topic pattern, keeps complete messages (dropped ones are counted in
-    the named metric ``dropped_messages``) and takes event time from the message. A
-    window is final once the watermark, ``lateness`` behind the newest event time,
-    passes its end; in append mode it is then written once.
+    the named metric ``dropped_messages``) and takes event time from the message.
     """
     dec = words.decoded(subscribe(records, pattern=pattern), "bigint")
     keep = ~F.col("short") & F.col("frequency").isNotNull() & F.col("timestamp").isNotNull()
     dec = dec.observe("dropped_messages", F.count(F.when(~keep, 1)).alias("dropped"))
     timed = dec.filter(keep).withColumn("event_ts", F.timestamp_millis("timestamp"))
-    g = timed.withWatermark("event_ts", lateness).groupBy("word", F.window("event_ts", "1 minute").alias("window"))
-    counted = g.agg(F.count(F.lit(1)).alias("messages"), F.sum("frequency").alias("frequency"))
+    counted = timed.groupBy("word", F.window("event_ts", "1 minute").alias("window")).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("frequency").alias("frequency"))
     return counted.select("word", F.col("window.start").alias("window_start"), "messages", "frequency")
 
 
 def topic_word_minute_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-minute word totals as a resumable stream appending each final window once."""
-    msgs = read_table(spark, folder, "word_messages")
-    replay = Replay(spark, msgs, "publish_ts", "topic-minute-totals")
-    # a complete message whose embedded time is the end-of-stream instant
-    marker = (words.complete_messages(subscribe(msgs, pattern="wordfreq\\..*")).limit(1)
-              .withColumn("value", F.encode(F.concat_ws(",", "word", F.col("frequency").cast("string"),
-                                                       F.lit(str(END_OF_STREAM_MS))), "UTF-8"))
-              .select(*msgs.columns))
+    """The per-minute word totals as a resumable stream that counts every message, however late.
+
+    Each micro-batch writes its own totals under its id, replacing those of an earlier
+    attempt; the result adds them up. No state is kept and no window has to close.
+    """
+    replay = Replay(spark, read_table(spark, folder, "word_messages"), "publish_ts", "topic-minute-totals")
+
+    def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        word_minute_totals(batch).write.mode("overwrite").parquet(f"{replay.out}/batch={epoch_id}")
 
     def start(stream: DataFrame):
-        return _to_files(word_minute_totals(stream), replay)
+        return (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", replay.checkpoint)
+                .trigger(availableNow=True).start())
 
-    replay.in_two_runs(start, end_marker=marker)
-    return spark.read.parquet(replay.out)
+    replay.in_runs(start)
+    return spark.read.parquet(replay.out).groupBy("word", "window_start").agg(
+        F.sum("messages").alias("messages"), F.sum("frequency").alias("frequency"))
 
 
 def order_rows_insert_into_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -451,7 +453,7 @@ def order_rows_insert_into_sink(spark: SparkSession, folder: str) -> DataFrame:
         return (distinct.writeStream.foreachBatch(insert).option("checkpointLocation", replay.checkpoint)
                 .trigger(availableNow=True).start())
 
-    replay.in_two_runs(start)
+    replay.in_runs(start)
     return orders.dropDuplicates(["order_id"]).select("order_id", "user_id", "amount")
 
 
@@ -477,7 +479,7 @@ def order_session_totals_stream(spark: SparkSession, folder: str, lateness: str
         return _to_files(sessions, replay)
 
     marker = table.filter(F.col("ts_ms").isNotNull()).limit(1).withColumn("ts_ms", F.lit(END_OF_STREAM_MS))
-    replay.in_two_runs(start, end_marker=marker)
+    replay.in_runs(start, end_marker=marker)
     return spark.read.parquet(replay.out)
 
 
@@ -508,7 +510,7 @@ def order_stream_sql_view(spark: SparkSession, folder: str) -> DataFrame:
         return (result.writeStream.outputMode("complete").foreachBatch(keep_latest)
                 .option("checkpointLocation", replay.checkpoint).trigger(availableNow=True).start())
 
-    replay.in_two_runs(start)
+    replay.in_runs(start)
     return spark.read.parquet(result_path)
 
 

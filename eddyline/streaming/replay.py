@@ -1,9 +1,9 @@
 """Replaying a table as a bounded, ordered stream, and running stream jobs to completion.
 
-A recorded table becomes a folder of Parquet files, one file per contiguous range of an
-order column, written one after another so the file source (``maxFilesPerTrigger=1``)
-delivers them as successive micro-batches in order. A job can then be run over the
-first parts, stopped, and restarted from its checkpoint over the rest.
+A recorded table is cut into contiguous ranges of an order column. Each part is written in
+parallel, as many files, once the job has consumed the part before it, so the parts arrive as
+successive micro-batches in order. Between two parts the job stops, and it restarts from its
+checkpoint.
 
 A bounded replay may end with an end-of-stream marker: a row like those the job
 consumes, with its time far in the future. It moves the watermark past every real
@@ -12,8 +12,6 @@ window so that append-mode windows all close, as they do when a bounded stream e
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,13 +53,9 @@ def part_of(df: DataFrame, order_col: str, bounds: list[float]):
     return expr
 
 
-def stage_parts(df: DataFrame, order_col: str, folder: str, bounds: list[float],
-                parts: range) -> None:
-    """Write the given parts to ``folder``, one file each, in order."""
-    tagged = df.withColumn("_part", part_of(df, order_col, bounds))
-    for i in parts:
-        tagged.filter(F.col("_part") == i).drop("_part").repartition(1).write.mode("append").parquet(folder)
-        time.sleep(0.02)  # distinct modification times keep the file order
+def stage_part(df: DataFrame, order_col: str, folder: str, bounds: list[float], part: int) -> None:
+    """Append one part to ``folder``; its files need no order among themselves."""
+    df.filter(part_of(df, order_col, bounds) == part).write.mode("append").parquet(folder)
 
 
 def far_future(template: DataFrame, time_col: str) -> DataFrame:
@@ -70,23 +64,20 @@ def far_future(template: DataFrame, time_col: str) -> DataFrame:
 
 
 def stage_end_marker(marker: DataFrame, folder: str) -> None:
-    """Append the end-of-stream marker as two files.
+    """Append the end-of-stream marker.
 
     The marker is a row the job consumes (so that no filter pushed below the watermark
     removes it) whose event time lies far in the future, e.g. from :func:`far_future`.
-    Its own window can never close, so it never reaches an append-mode output. The
-    first marker batch moves the watermark; windows it closes are emitted by the next
-    batch, which the second marker provides.
+    Its own window can never close, so it never reaches an append-mode output. Its batch
+    moves the watermark; Spark then runs a batch without data, which emits the windows
+    that this closes.
     """
-    one = marker.limit(1)
-    for _ in range(2):
-        one.repartition(1).write.mode("append").parquet(folder)
-        time.sleep(0.02)
+    marker.limit(1).write.mode("append").parquet(folder)
 
 
 def replay_source(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The staged folder as a stream, one file per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    """The staged folder as a stream; what was staged since the last batch is one micro-batch."""
+    return spark.readStream.schema(schema).parquet(folder)
 
 
 def run_to_end(query: StreamingQuery) -> None:
