@@ -5,7 +5,8 @@ signature of its own; texts below one trie node share a signature prefix. Whole
 merge the closest texts first; prefixes are then shortened until pairs at the threshold
 are found with the wanted recall. There, texts meet the centres of classes before they meet
 each other. Pairs whose signatures rule out a link are passed over; every link is verified
-on the full sets.
+on the full sets. Once the classes are known, the links inside them are counted: all pairs of a
+class are compared, block by block.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,11 @@ TREES = 20
 DEPTH = 8
 RECALL = 0.999
 SAMPLE = 512  # hashes of a set that are compared before whole sets are
+BLOCK_TEXTS = 256  # texts of a class that are compared with as many others in one group
+BLOCK_RUNS = 1 << 20  # shingles of such a block
 
 _MANY = 2048  # shingles hashed at once
+_COLUMNS = 4096  # shingles in one matrix product
 
 
 def prefix_lengths(trees: int = TREES, depth: int = DEPTH, threshold: float = THRESHOLD, recall: float = RECALL) -> list[int]:
@@ -85,24 +90,25 @@ def _signature(runs: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def _forest(trees: int, depth: int):
-    """A task body: texts to a digest of their shingle set and their signatures."""
+    """A task body: texts to a digest of their shingle set, its size and their signatures."""
     factors = np.random.default_rng(5).integers(1, 1 << 63, trees * depth, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                ids, digests, signatures = [], [], []
+                ids, digests, sizes, signatures = [], [], [], []
                 for doc, runs in zip(part.column(0).to_pylist(), _shingles(part.column(1).cast(pa.binary()).to_pylist())):
                     if not len(runs):
                         continue
                     ids.append(doc)
                     digests.append(np.array([mix(runs).sum(), mix(runs ^ np.uint64(0x5BD1E995)).sum()]).tobytes())
+                    sizes.append(len(runs))
                     sig = mix(_signature(runs, factors)).reshape(trees, depth)
                     signatures.append(sig.astype(np.uint8).view(np.int64)[:, 0].tolist())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int64()))],
-                    ["doc_id", "digest", "signature"])
+                    [pa.array(ids, pa.int64()), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.list_(pa.int64()))],
+                    ["doc_id", "digest", "runs", "signature"])
 
     return run
 
@@ -135,24 +141,23 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [part.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["id", "runs"])
 
 
-def near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def near_copies(docs: DataFrame, threshold: float = THRESHOLD, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Group documents whose word 5-gram sets have a Jaccard similarity of ``threshold`` or more.
 
     Words are lower-cased runs of letters, digits and non-ASCII characters. Returns one row
     per input row: ``doc_id``, ``class_id`` (the smallest ``doc_id`` that chains of similar
-    texts lead to), ``class_size`` and ``links``, the verified links that hold the document in its
-    class. Texts with the same set of runs are one node, represented by its smallest
+    texts lead to), ``class_size`` and ``links``, the number of similar texts. Texts with the same set of runs are one node, represented by its smallest
     ``doc_id``, and copies are linked to it alone. A text without words (null and empty
     texts too) stands alone with no links; one of 1 to 4 words equals only the same words.
 
-    Links inside a class are not expanded into all pairs. A pair that shares a trie node
-    is compared unless its texts are in one class already, so a class never lacks a member
-    for want of a comparison; pairs at the threshold share a node with probability 0.999.
+    To find the classes, a pair that shares a trie node is compared unless its texts are in one
+    class already, so a class never lacks a member for want of a comparison; pairs at the
+    threshold share a node with probability 0.999. To count links, every pair of a class is compared.
     """
     whole, shorter = DEPTH, prefix_lengths(threshold=threshold)[-1]
     text = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
-    forest = stored(text.mapInArrow(_forest(TREES, DEPTH), "doc_id long, digest binary, signature array<long>"), "forest")
-    sets = stored(forest.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "sets")
+    forest = stored(text.mapInArrow(_forest(TREES, DEPTH), "doc_id long, digest binary, runs long, signature array<long>"), "forest")
+    sets = stored(forest.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.max("runs").alias("runs")), "sets")
     firsts = sets.select("id")
     nodes = forest.join(firsts, forest.doc_id == firsts.id, "left_semi").select(F.col("doc_id").alias("id"), "signature")
 
@@ -166,9 +171,9 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     edges = stored(edges.unionByName(_verified(text, crossed, threshold)), "links")
     labels = components(edges)
 
-    degree = edges.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
-    node = (sets.join(labels, "id", "left").join(degree, "id", "left")
-            .select("digest", "id", "copies", F.coalesce("label", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")))
+    node = stored(sets.join(labels, "id", "left").withColumn("class_id", F.coalesce("label", "id")).drop("label"), "labelled")
+    links = _link_counts(text, node, threshold, block_texts)
+    node = node.join(links, "id", "left").select("digest", "id", "copies", "class_id", F.coalesce("links", F.lit(0)).alias("links"))
     node = stored(node, "classes")
     size = stored(node.groupBy("class_id").agg(F.sum("copies").alias("class_size")).filter("class_size > 1"), "class-sizes")
     member = stored(node.join(size, "class_id"), "members")
@@ -244,6 +249,61 @@ def _verified(text: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     return stored(both.filter(jaccard(F.col("ra"), F.col("rb")) >= threshold).select("a", "b"), "verified")
 
 
+def _link_counts(text: DataFrame, nodes: DataFrame, threshold: float, block_texts: int) -> DataFrame:
+    """``id`` and ``links``, the number of similar texts, for each text in a class of two or more.
+
+    Large classes are dealt into blocks, and each pair of blocks is compared in a group of its own.
+    """
+    size = nodes.groupBy("class_id").agg(F.count(F.lit(1)).alias("n"), F.sum("runs").alias("total")).filter("n > 1")
+    blocks = F.ceil(F.greatest(F.col("n") / block_texts, F.col("total") / BLOCK_RUNS)).cast("int")
+    member = stored(nodes.join(size, "class_id").select(
+        "id", "class_id", "n", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block")), "class-blocks")
+    large = member.filter("n > 2")
+    sets = text.join(large.select(F.col("id").alias("doc_id")), "doc_id").select("doc_id", "text").mapInArrow(_shingle_sets, "id long, runs array<long>")
+    met = (sets.join(large, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select("class_id", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "id", "runs"))
+    counted = met.groupBy("class_id", "x", "y").applyInArrow(_counter(threshold), "id long, links long")
+    pairs = member.filter("n = 2").select("id", F.lit(1).cast("long").alias("links"))
+    return stored(counted.groupBy("id").agg(F.sum("links").alias("links")).unionByName(pairs), "link-counts")
+
+
+def _counter(threshold: float):
+    """A group's body: the texts of one or two blocks to their numbers of links between the blocks."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, first = np.unique(table.column("id").to_numpy(), return_index=True)
+        table = table.take(pa.array(first))
+        x, y, block = (table.column(c).to_numpy() for c in ("x", "y", "block"))
+        left, right = np.flatnonzero(block == x), np.flatnonzero(block == y)
+        size = pc.list_value_length(table.column("runs")).to_numpy().astype(np.int64)
+        shared = shared_counts(pc.list_flatten(table.column("runs")).to_numpy(), size, left, right)
+        linked = shared / (size[left][:, None] + size[right] - shared) >= threshold
+        linked &= ids[left][:, None] != ids[right]
+        links = np.zeros(len(ids), np.int64)
+        links[left] = linked.sum(axis=1)
+        if x[0] != y[0]:
+            links[right] = linked.sum(axis=0)
+        return pa.table({"id": ids, "links": links})
+
+    return run
+
+
+def shared_counts(values: np.ndarray, size: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each set in ``left`` shares with each in ``right``; ``size`` cuts ``values`` into the sets."""
+    _, column, times = np.unique(values, return_inverse=True, return_counts=True)
+    owner, often = np.repeat(np.arange(len(size)), size), times[column] > 1
+    place = (np.cumsum(times > 1) - 1)[column[often]]  # values of one set alone are never shared
+    owner, order = owner[often], np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    shared = np.zeros((len(left), len(right)), np.int64)
+    for at in range(0, int(place[-1]) + 1 if len(place) else 0, _COLUMNS):
+        i, j = np.searchsorted(place, [at, at + _COLUMNS])
+        holds = np.zeros((len(size), _COLUMNS), np.float32)
+        holds[owner[i:j], place[i:j] - at] = 1
+        shared += (holds[left] @ holds[right].T).astype(np.int64)
+    return shared
+
+
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` with the shingles of both texts, ``ra`` and ``rb``."""
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("ra")), "a")

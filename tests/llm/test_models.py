@@ -51,9 +51,14 @@ def test_near_copies_equal_brute_force(spark):
             if a < b and sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = {i: new if x == old else x for i, x in label.items()}
-    got = near_copies(table(spark, rows)).collect()
+    first = {i: min(x for x in sets if sets[x] == s) for i, s in sets.items() if s}  # copies are linked to the first alone
+    links = {i: 1 if first.get(i, i) != i else 0 for i in sets}
+    for a in set(first.values()):
+        links[a] = sum(x == a for x in first.values()) - 1 + sum(
+            a != b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for b in set(first.values()))
+    got = near_copies(table(spark, rows), block_texts=4).collect()
     assert len(got) == len(rows) and {r.doc_id: r.class_id for r in got} == label
-    assert all((r.class_size > 1) == (r.links > 0) for r in got)
+    assert {r.doc_id: r.links for r in got} == links
     assert near_copies(table(spark, [])).count() == 0
 
 
