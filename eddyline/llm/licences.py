@@ -32,7 +32,10 @@ SENTENCES = {
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0",
     "cc-by-4": "Licensed under CC BY 4.0",
     "cc0": "dedicated to the public domain under CC0 1.0",
+    "rights-reserved": "All rights reserved",
 }
+#: Stands above many licences too, so it counts only in a text that grants none.
+RESERVED = "rights-reserved"
 
 #: A licence is found where these sentences stand in this order with no other licence
 #: sentence between them. Of rules that match at one place the longest wins.
@@ -53,6 +56,7 @@ RULES = {
     ("cc-by-sa-4",): "CC-BY-SA-4.0",
     ("cc-by-4",): "CC-BY-4.0",
     ("cc0",): "CC0-1.0",
+    ("rights-reserved",): "proprietary",
 }
 
 _WORD = re.compile(r"[^\W_]+")
@@ -92,7 +96,11 @@ class Recogniser:
         return found
 
     def licences(self, text: str) -> list[dict]:
-        found, out, i = self.sentences(text), [], 0
+        found = self.sentences(text)
+        return self._matched([s for s in found if s[2] != RESERVED]) or self._matched([s for s in found if s[2] == RESERVED])
+
+    def _matched(self, found: list[tuple[int, int, str]]) -> list[dict]:
+        out, i = [], 0
         names = tuple(name for *_, name in found)
         while i < len(found):
             for rule, licence in self.rules:
@@ -110,7 +118,7 @@ def licence_scan(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
 
     ``licences`` lists what was found in order: ``licence``, ``start`` and ``end`` (characters) and
     the identifiers of its ``sentences``. A null, empty or unlicensed text has an empty list. Sentences
-    that complete no rule are passed over. Repeated rows are scanned each.
+    that complete no rule are passed over. "All rights reserved" is ``proprietary`` where no licence is granted. Repeated rows are scanned each.
     """
     found = pa.list_(pa.struct([("licence", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("sentences", pa.list_(pa.string()))]))
 

@@ -80,6 +80,16 @@ def test_licences_need_their_sentences_in_order(spark):
     assert all(got[i] == [] for i, _ in ODD)
 
 
+def test_every_licence_line_is_known(spark):
+    lines = {"This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only", "All rights reserved.": "proprietary",
+             "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Released under the MIT License.": "MIT",
+             "Licensed under the Apache License, Version 2.0.": "Apache-2.0"}
+    rows = [(i, f"Some text.\n{line}\nMore text.") for i, line in enumerate(lines)]
+    rows.append((9, "Copyright the authors. All rights reserved.\nReleased under the MIT License."))
+    got = {r.doc_id: [x.licence for x in r.licences] for r in licence_scan(table(spark, rows)).collect()}
+    assert got == {i: [name] for i, name in enumerate(lines.values())} | {9: ["MIT"]}
+
+
 def test_language_model_prefers_what_it_has_seen(spark):
     rng = random.Random(5)
     rows = [(i, "the cat sat on the mat " * rng.randrange(1, 5)) for i in range(100)] + ODD + [(950, "mat the on sat cat the"), (951, "the cat sat on the mat")]
