@@ -33,8 +33,11 @@ _CLASSES = np.zeros(256, np.int32)
 _CLASSES[97:123] = _CLASSES[65:91] = np.arange(1, 27)
 _CLASSES[128:] = 27
 _ODD = re.compile(r"[0-9@$!|+.,\-_*~'][a-z]|([a-z])\1\1")
+_LOOKALIKE = re.compile(rf"[{re.escape(''.join(LOOKALIKES))}]")
+_DOUBLED = re.compile(rf"([{re.escape(''.join(LOOKALIKES))}])\1")
 _SPACED = re.compile(r"(?<!\S)(?:\S[ .\-_*]){3,}\S(?!\S)")
 _WORD = re.compile(r"[^\W\d_]+")
+_PUNCTUATION = ".,;:?\"'()[]{}#%&*"
 _CACHED_WORDS = 300_000
 
 
@@ -69,15 +72,18 @@ def _letter(c: str) -> int:
     return ord(c) - 96 if "a" <= c <= "z" else 27 if c.isalpha() else 0
 
 
-def _lattice(word: str) -> list[list[tuple[str, float]]]:
-    """For each character or run of one character, what it may stand for and the cost of that."""
+def _lattice(word: str, doubled: bool = False) -> list[list[tuple[str, float]]]:
+    """For each character or run of one character, what it may stand for and the cost of that.
+
+    Two or more look-alikes in a row stand for one letter or two, with ``doubled`` for two only.
+    """
     steps = []
     for run in re.finditer(r"(.)\1*", word, re.S):
         c, n = run[1], len(run[0])
         if c in SPACERS:
             steps.append([("", 1.0), (" ", 0.5)])
         elif c in LOOKALIKES:
-            steps.append([(x * k, 1.0) for x in LOOKALIKES[c] for k in range(1, min(n, 2) + 1)] + [(" ", 4.0)])
+            steps.append([(x * k, 1.0) for x in LOOKALIKES[c] for k in range(min(n, 2) if doubled else 1, min(n, 2) + 1)] + [(" ", 4.0)])
         elif n > 2:
             steps.append([(c, 1.0), (c + c, 1.0)])
         else:
@@ -85,10 +91,10 @@ def _lattice(word: str) -> list[list[tuple[str, float]]]:
     return steps
 
 
-def restore(word: str, model: list[list[list[float]]]) -> str:
+def restore(word: str, model: list[list[list[float]]], doubled: bool = False) -> str:
     """The likeliest plain spelling of a lower-case word, spaces between words included."""
     best = {(0, 0): (0.0, None)}  # last two letters to the cost and the path that led there
-    for options in _lattice(word):
+    for options in _lattice(word, doubled):
         reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (cost, path) in best.items():
             for letters, price in options:
@@ -115,8 +121,20 @@ class Reader:
         self.model, self.known = model.tolist(), {}
 
     def words(self, token: str) -> list[str]:
-        token = token.strip(".,;:?\"'()[]{}#%&*")
-        return _WORD.findall(restore(token, self.model) if _ODD.search(token) else token)
+        """The words a token may stand for.
+
+        Signs and digits at its end are read both as letters and as no part of the word.
+        """
+        token = token.strip(_PUNCTUATION)
+        alike = _LOOKALIKE.search(token) and _WORD.search(token)
+        if not alike and not _ODD.search(token):
+            return _WORD.findall(token)
+        readings = [restore(token, self.model)]
+        if _DOUBLED.search(token):
+            readings.append(restore(token, self.model, doubled=True))
+        found = [w for r in readings for w in _WORD.findall(r)]
+        core = token.rstrip(_PUNCTUATION + "".join(LOOKALIKES))
+        return list(dict.fromkeys(found + (self.words(core) if core != token else [])))
 
     def features(self, token: str) -> list[str]:
         """Each restored word and its first four, five and six letters."""

@@ -13,7 +13,7 @@ from eddyline.llm.language_model import score_texts
 from eddyline.llm.licences import licence_scan
 from eddyline.llm.near_dedup import components, near_copies
 from eddyline.llm.quality import quality_scores
-from eddyline.llm.toxicity import toxicity_scores
+from eddyline.llm.toxicity import Reader, character_model, toxicity_scores
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, score string, n string, id string, label string"  # further columns with clashing names
@@ -117,6 +117,15 @@ def test_disguised_words_score_as_toxic_on_held_out_rows(spark):
     assert toxicity_scores(docs, docs, labels.limit(0)).filter("score >= 0.3").count() == 0
 
 
+def test_words_disguised_at_their_end_are_restored(spark):
+    # the disguised insults are made up for the test
+    docs = table(spark, [(i, "you idiot, what an ass and a idiot you are, not a bit of it was as it is") for i in range(50)])
+    reader = Reader(character_model(docs))
+    for token, word in [("idi07", "idiot"), ("idio7", "idiot"), ("1d10t", "idiot"), ("a55", "ass"), ("a$$", "ass"), ("idiot!", "idiot"), ("idi0t!", "idiot")]:
+        assert word in reader.words(token), token
+    assert reader.words("idiot.") == ["idiot"] and reader.words("2024") == []
+
+
 def test_quality_is_learned_on_held_out_rows(spark):
     rng = random.Random(7)
     junk = lambda: "".join(rng.choice("#$%&*<>={}[]0123456789 ") for _ in range(600))
