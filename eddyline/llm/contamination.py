@@ -110,8 +110,8 @@ def _short_hits(text: DataFrame, items: DataFrame) -> DataFrame:
               .select("doc_id", F.explode_outer(F.filter(
                   F.transform("w", lambda x, i: F.when(F.array_contains("anchors", x), F.struct(
                       x.alias("word"), i.alias("i"),
-                      F.slice("w", F.greatest(i - (WINDOW - 3), F.lit(0)) + 1, F.lit(2 * WINDOW)).alias("context"),
-                      F.greatest(i - (WINDOW - 3), F.lit(0)).alias("context_at")))),
+                      F.slice("w", F.greatest(i - (WINDOW - 2), F.lit(0)) + 1, F.lit(2 * WINDOW)).alias("context"),
+                      F.greatest(i - (WINDOW - 2), F.lit(0)).alias("context_at")))),
                   lambda s: s.isNotNull())).alias("s"))
               .select("doc_id", "s.*"))
     at = F.col("i") - F.col("back")

@@ -87,6 +87,14 @@ def test_benchmark_overlap_equals_brute_force(spark):
     assert len(clean) == len(docs) and all(r.n_hit == 0 and r["items"] == [] for r in clean)
 
 
+def test_short_items_are_found_wherever_their_longest_word_stands(spark):
+    items = [(100 * n + k, " ".join(f"w{n}x{k}x{i}" + "long" * (i == k) for i in range(n))) for n in range(1, 13) for k in range(n)]
+    docs = [(i, "before " * 20 + t + " after" * 20) for i, t in items]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in contamination(table(spark, docs), bench).collect()}
+    assert got == {i: (i // 100, [str(i)]) for i, _ in items}
+
+
 def test_preference_pair_splits_at_first_difference(spark):
     # chat turns made up for the test
     turns = [(1, 2, "assistant", "Hello."), (1, 1, "user", "Hi"), (1, 1, "user", "Hi"), (2, 1, "user", "Hi"), (2, 2, "assistant", None),
