@@ -14,9 +14,11 @@ from eddyline.llm.labelled import id_remainder
 from eddyline.llm.language_model import score_texts
 from eddyline.llm.licences import licence_scan
 from eddyline.llm.near_dedup import near_copies
+from eddyline.llm.personal_data import KINDS, personal_data
 from eddyline.llm.quality import quality_scores
 from eddyline.llm.sharding import shard_documents
 from eddyline.llm.toxicity import toxicity_scores
+from eddyline.llm.whitening import whitened
 from eddyline.tables import read_table
 
 SHARDS = 16
@@ -90,3 +92,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out, docs = id_remainder(5) == 0, read_table(spark, folder, "documents")
     scores = quality_scores(docs, docs, read_table(spark, folder, "labels").filter(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the sixteen principal components, scaled to variance one."""
+    return whitened(read_table(spark, folder, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of personal data in known formats, a digest of their places, and the places of all personal data."""
+    found = personal_data(read_table(spark, folder, "documents"))
+    by_format = F.filter("spans", lambda s: s["by_format"])
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(by_format, lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in KINDS],
+                        F.sha2(places(by_format), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
