@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.operators import patterns, windows
-from eddyline.plans.common import once, table_stats
+from eddyline.plans.common import once, table_stats, utc_day
 
 
 def actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def user_daily_conversion(spark: SparkSession, folder: str) -> DataFrame:
     payment, and the share of sessions that paid."""
     s = user_action_sessions(spark, folder)
     paid = F.count(F.when(F.col("payments") > 0, 1))
-    return s.groupBy(F.to_date("session_start").alias("day")).agg(
+    return s.groupBy(utc_day("session_start").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"), F.count(F.when(F.col("logins") > 0, 1)).alias("login_sessions"),
         paid.alias("paying_sessions"), (paid / F.count(F.lit(1))).alias("paying_share"))
 

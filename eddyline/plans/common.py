@@ -6,7 +6,7 @@ their own names; it states what a job returns, independently of how Spark comput
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.operators.sequence import BlockStats, block_stats
@@ -23,6 +23,11 @@ def us_ts(expr: str) -> str:
     return f"(TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds({expr}))"
 
 
+def utc_day(time: str | Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
 def once(spark: SparkSession, folder: str, table: str, id_col: str) -> DataFrame:
     """A table whose repeated ids are exact copies, with each id kept once."""
     return read_table(spark, folder, table).dropDuplicates([id_col])

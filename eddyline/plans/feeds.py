@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eddyline.operators import joins, relational
 from eddyline.operators.keyed import latest_per_key
-from eddyline.plans.common import once, us_ts
+from eddyline.plans.common import once, us_ts, utc_day
 from eddyline.tables import read_table
 
 
@@ -62,7 +62,7 @@ def grade_salary_band_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Window-joined pairs routed by salary band, summarised per route and UTC day."""
     pairs = window_pairs(spark, folder).filter(F.col("salary").isNotNull())
     routed = relational.label_routes(pairs, salary_routes()).withColumn("route", F.element_at("routes", 1))
-    return routed.groupBy("route", F.to_date("window_start").alias("day")).agg(
+    return routed.groupBy("route", utc_day("window_start").alias("day")).agg(
         F.count(F.lit(1)).alias("pairs"), F.countDistinct("name").alias("names"),
         F.avg("grade").alias("mean_grade"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eddyline.operators import eventtime, joins, patterns, windows
 from eddyline.operators.sequence import BlockStats, keyed_lags
-from eddyline.plans.common import table_stats, us_ts
+from eddyline.plans.common import table_stats, us_ts, utc_day
 from eddyline.tables import read_table
 
 SECOND_US = 1_000_000
@@ -92,9 +92,9 @@ def rack_heat_warnings_event_time(spark: SparkSession, folder: str) -> DataFrame
 def rack_daily_alert_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per rack and UTC day with a warning: warnings, alerts and the hottest warning mean."""
     w, a = rack_warnings_and_alerts(spark, folder)
-    wd = w.groupBy("rack_id", F.to_date("warning_ts").alias("day")).agg(
+    wd = w.groupBy("rack_id", utc_day("warning_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("warnings"), F.max("mean_temperature").alias("max_mean"))
-    ad = a.groupBy("rack_id", F.to_date("alert_ts").alias("day")).agg(F.count(F.lit(1)).alias("alerts"))
+    ad = a.groupBy("rack_id", utc_day("alert_ts").alias("day")).agg(F.count(F.lit(1)).alias("alerts"))
     return (wd.join(ad, ["rack_id", "day"], "left")
             .select("rack_id", "day", "warnings", F.coalesce("alerts", F.lit(0)).alias("alerts"), "max_mean"))
 
@@ -119,6 +119,7 @@ al AS (SELECT rack_id, second_id, warning_ts, mean_temperature,
 alerts AS (SELECT rack_id, p_id AS first_warning_id, second_id AS second_warning_id, warning_ts AS alert_ts
            FROM al WHERE warning_ts - p_ts < INTERVAL 20 SECOND AND mean_temperature > p_mean)"""
 
+WARNINGS_AND_ALERTS = f"{_warnings_sql('arrival_ts')}, {_ALERTS_SQL}"
 RACK_HEAT_WARNINGS_SQL = f"WITH {_warnings_sql('arrival_ts')} SELECT * FROM warnings"
 RACK_HEAT_WARNINGS_EVENT_TIME_SQL = f"WITH {_warnings_sql('event_ts')} SELECT * FROM warnings"
 RACK_HEAT_ALERTS_SQL = f"WITH {_warnings_sql('arrival_ts')}, {_ALERTS_SQL} SELECT * FROM alerts"
@@ -264,7 +265,7 @@ def rack_alert_latency(spark: SparkSession, folder: str) -> DataFrame:
     r = readings(spark, folder).select(F.col("reading_id").alias("second_warning_id"), "event_ts", "arrival_ts")
     joined = joins.join_small(r, alerts.select("rack_id", "second_warning_id", "alert_ts"), "second_warning_id")
     delay = (F.unix_micros("arrival_ts") - F.unix_micros("event_ts")) / 1000
-    return joined.groupBy("rack_id", F.to_date("alert_ts").alias("day")).agg(
+    return joined.groupBy("rack_id", utc_day("alert_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("alerts"), F.avg(delay).alias("mean_delay_ms"), F.max(delay).alias("max_delay_ms"))
 
 

@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.text import tokens
 from eddyline.operators.joins import asof_rule_join, rule_ranges
-from eddyline.session import work_dir
 from eddyline.sources.clients import (FolderDeliveryClient, FolderHashClient, deliver_in_groups,
                                       read_hash)
 from eddyline.sources.topic import encode_word_message, subscribe
 from eddyline.streaming.processors import (CountWindowAverage, EventTimeHeatWarnings, HeatPatterns, RunningTotal,
                                            TimerCounts)
-from eddyline.streaming.replay import (END_OF_STREAM_MS, far_future, part_bounds, replay_source, run_to_end,
-                                       run_until_caught_up, stage_end_marker, stage_part, use_rocksdb_state)
+from eddyline.streaming.replay import END_OF_STREAM_MS, Replay, far_future, run_until_caught_up, use_rocksdb_state
 from eddyline.plans import feeds, keyed, lines, orders, racks, words
 from eddyline.tables import read_table, table_path
 
@@ -48,53 +46,7 @@ FROM (SELECT DISTINCT * FROM order_events) WHERE product IS NOT NULL GROUP BY lo
 """
 
 
-ROWS_PER_BATCH = 10_000_000
-
-
-class Replay:
-    """A table staged as ordered stream files, with a checkpoint and an output folder."""
-
-    def __init__(self, spark: SparkSession, table: DataFrame, order_col: str, name: str, parts: int | None = None,
-                 state_partitions: int | None = None):
-        self.spark, self.table, self.order_col = spark, table, order_col
-        self.parts = parts or max(2, -(-table.count() // ROWS_PER_BATCH))
-        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
-        self.base = work_dir(spark, name)
-        self.source, self.out, self.checkpoint = f"{self.base}/source", f"{self.base}/out", f"{self.base}/checkpoint"
-        self.bounds = part_bounds(table, order_col, self.parts)
-
-    def stream(self) -> DataFrame:
-        return replay_source(self.spark, self.source, self.table.schema)
-
-    def start(self, start):
-        """Start a query with ``state_partitions`` shuffle (and state store) partitions.
-
-        A started stream keeps its own copy of the session settings, and a restarted
-        one keeps the partitioning recorded in its checkpoint, so the setting is only
-        changed around the start.
-        """
-        key = "spark.sql.shuffle.partitions"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, str(self.state_partitions))
-        try:
-            return start(self.stream())
-        finally:
-            self.spark.conf.set(key, before)
-
-    def in_runs(self, start, end_marker: DataFrame | None = None, finish=run_to_end) -> None:
-        """Run ``start(stream)`` over each part in turn, restarting it from its checkpoint.
-
-        ``end_marker`` is a far-future row (see :func:`far_future`) for a bounded replay
-        whose windows must all close at the end.
-        """
-        for part in range(self.parts):
-            stage_part(self.table, self.order_col, self.source, self.bounds, part)
-            if end_marker is not None and part == self.parts - 1:
-                stage_end_marker(end_marker, self.source)
-            finish(self.start(start))
-
-
-def _to_files(df: DataFrame, replay: Replay, mode: str = "append", every: str | None = None):
+def to_files(df: DataFrame, replay: Replay, mode: str = "append", every: str | None = None):
     """Exactly-once file sink; ``every`` is a processing-time trigger (and checkpoint) interval."""
     w = (df.writeStream.format("parquet").outputMode(mode).option("path", replay.out)
          .option("checkpointLocation", replay.checkpoint))
@@ -117,7 +69,7 @@ def keyed_running_total_resumed(spark: SparkSession, folder: str, parts: int | N
         out = stream.groupBy("key").transformWithStateInPandas(
             statefulProcessor=RunningTotal(), outputStructType=RunningTotal.OUTPUT, outputMode="Append",
             timeMode="None")
-        return _to_files(out, replay)
+        return to_files(out, replay)
 
     replay.in_runs(start)
     return spark.read.parquet(replay.out)
@@ -131,7 +83,7 @@ def pair_average_stream(spark: SparkSession, folder: str) -> Replay:
         out = stream.groupBy("key").transformWithStateInPandas(
             statefulProcessor=CountWindowAverage(2), outputStructType=CountWindowAverage.OUTPUT,
             outputMode="Append", timeMode="None")
-        return _to_files(out, replay)
+        return to_files(out, replay)
 
     replay.in_runs(start)
     return replay
@@ -196,7 +148,7 @@ def keyed_timer_counts_stream(spark: SparkSession, folder: str, delay_us: int =
         out = stream.withWatermark("event_ts", lateness).groupBy("key").transformWithStateInPandas(
             statefulProcessor=TimerCounts(delay_us), outputStructType=TimerCounts.OUTPUT, outputMode="Append",
             timeMode="EventTime")
-        return _to_files(out, replay)
+        return to_files(out, replay)
 
     replay.in_runs(start, end_marker=far_future(values, "event_ts"))
     return spark.read.parquet(replay.out)
@@ -215,7 +167,7 @@ def rack_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
         out = stream.groupBy("rack_id").transformWithStateInPandas(
             statefulProcessor=HeatPatterns(), outputStructType=HeatPatterns.OUTPUT, outputMode="Append",
             timeMode="None")
-        return _to_files(out, replay)
+        return to_files(out, replay)
 
     replay.in_runs(start)
     return spark.read.parquet(replay.out)
@@ -237,7 +189,7 @@ def rack_heat_warnings_event_time_stream(spark: SparkSession, folder: str, laten
         out = stream.withWatermark("event_ts", lateness).groupBy("rack_id").transformWithStateInPandas(
             statefulProcessor=EventTimeHeatWarnings(), outputStructType=EventTimeHeatWarnings.OUTPUT,
             outputMode="Append", timeMode="EventTime")
-        return _to_files(out, replay)
+        return to_files(out, replay)
 
     marker = far_future(readings.filter(F.col("kind").isNotNull()), "event_ts")
     replay.in_runs(start, end_marker=marker)
@@ -328,7 +280,7 @@ def windowed_stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.lit(1)).alias("count"))
         out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                             "word", "count")
-        return _to_files(out, replay, every="1 second")
+        return to_files(out, replay, every="1 second")
 
     replay.in_runs(start, end_marker=far_future(text.filter(F.col("channel") == "docs"), "arrival_ts"),
                        finish=run_until_caught_up)
@@ -390,7 +342,7 @@ def topic_word_running_total_stream(spark: SparkSession, folder: str) -> DataFra
     replay = Replay(spark, read_table(spark, folder, "word_messages"), "publish_ts", "topic-running-total")
 
     def start(stream: DataFrame):
-        return _to_files(word_running_totals(stream).withColumn("topic", F.lit("wordresu")), replay)
+        return to_files(word_running_totals(stream).withColumn("topic", F.lit("wordresu")), replay)
 
     replay.in_runs(start)
     return spark.read.parquet(replay.out).select("partition", "msg_offset", "word", "total", "timestamp")
@@ -476,7 +428,7 @@ def order_session_totals_stream(spark: SparkSession, folder: str, lateness: str
         timed.createOrReplaceTempView("order_stream")
         sessions = stream.sparkSession.sql(orders.SESSION_TOTALS_SPARK_SQL.format(view="order_stream",
                                                                                   gap="10 seconds"))
-        return _to_files(sessions, replay)
+        return to_files(sessions, replay)
 
     marker = table.filter(F.col("ts_ms").isNotNull()).limit(1).withColumn("ts_ms", F.lit(END_OF_STREAM_MS))
     replay.in_runs(start, end_marker=marker)

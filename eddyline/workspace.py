@@ -15,22 +15,28 @@ from eddyline.session import work_dir
 _written: list[tuple[object, str]] = []
 
 
+def scratch(spark: SparkSession, name: str) -> str:
+    """A new folder below the shared checkpoint folder, deleted by :func:`release` or when the process ends."""
+    path = work_dir(spark, name)
+    if not _written:
+        atexit.register(release)
+    _written.append((spark._jvm, path))
+    return path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder and read back.
 
     The copy lives until :func:`release` or the end of the Python process.
     """
     spark = df.sparkSession
-    path = work_dir(spark, name)
-    if not _written:
-        atexit.register(release)
-    _written.append((spark._jvm, path))
+    path = scratch(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def release(spark: SparkSession | None = None) -> None:
-    """Delete the tables that :func:`stored` wrote in this process."""
+    """Delete the tables and folders that :func:`stored` and :func:`scratch` made in this process."""
     while _written:
         jvm, path = _written.pop()
         try:

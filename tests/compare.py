@@ -43,9 +43,16 @@ def bag(rows) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
+def alike(a, b) -> bool:
+    """Equal, or numbers that differ only by the order in which they were added up."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(alike, a, b))
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6))
+
+
 def diff(spark_rows, duck_rows, limit: int = 3) -> str:
     g, e = bag(spark_rows), bag(duck_rows)
-    if g == e:
+    if len(g) == len(e) and all(map(alike, g, e)):
         return ""
     gs, es = set(g), set(e)
     return (f"spark {len(g)} rows, reference {len(e)} rows; only spark: {sorted(gs - es, key=repr)[:limit]}; "
