@@ -19,30 +19,48 @@ from eddyline.tables import read_table
 from eddyline.workspace import stored
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose ``doc_id`` was rejected."""
-    return docs.join(stored(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``document``, with a number of its own; ids may be missing or repeated.
+
+    The numbers are written with the rows, so a task that runs again finds the same ones.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document")), "numbered")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts alone, with the row numbers as their ids."""
+    return rows.select(F.col("row").alias("doc_id"), "document.text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents less those whose row number is in ``rejected``."""
+    return rows.join(stored(rejected.toDF("row"), "rejected"), "row", "left_anti").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the toxicity model accepts; it learns from the labelled ones."""
-    scores = toxicity_scores(docs, docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, scores.filter(F.col("score") >= ACCEPT))
+    rows = _numbered(docs)
+    scores = toxicity_scores(_texts(rows), docs, read_table(spark, sf_dir, "labels"))
+    return _without(rows, scores.filter(F.col("score") >= ACCEPT).select("doc_id"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of equal texts."""
-    return _without(docs, copies(docs).filter(~F.col("kept")))
+    """Keep one of each group of equal texts, the one with the largest ``doc_id``."""
+    rows = _numbered(docs)
+    found = copies(rows.select(F.struct("document.doc_id", "row").alias("doc_id"), "document.text"))
+    return _without(rows, found.filter(~F.col("kept")).select("doc_id.row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of near copies."""
-    return _without(docs, near_copies(docs).filter("doc_id <> class_id"))
+    rows = _numbered(docs)
+    return _without(rows, near_copies(_texts(rows)).filter("doc_id <> class_id").select("doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents of which less than a twentieth repeats benchmark text."""
-    return _without(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")).filter(contaminated()))
+    rows = _numbered(docs)
+    return _without(rows, contamination(_texts(rows), read_table(spark, sf_dir, "benchmark")).filter(contaminated()).select("doc_id"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

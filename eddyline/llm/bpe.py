@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A space between white space, or at the end after white space; these belong to longer gaps.
 _WIDE_GAP = re.compile(r"\s \s|\s \Z")
-_CACHED_PIECES = 250_000
-_CACHED_PAIRS = 200_000
+_CACHED_PIECES = 80_000
+_CACHED_PAIRS = 80_000
 _ROWS = 256
 
 

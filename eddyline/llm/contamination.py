@@ -55,11 +55,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``n_words``,
     ``n_hit`` and ``items`` (the sorted ids, as strings, of items with an occurring
-    window). Null or empty texts have no words and no hits; rows repeated under one
-    ``doc_id`` must carry the same text. Items without words or without an id match nothing.
+    window). Null or empty texts have no words and no hits. Rows are told apart by id and text, so
+    missing and repeated ids do no harm. Items without words or without an id match nothing.
     """
+    key = F.struct("doc_id", F.xxhash64("text"))
     items = benchmark.filter("item_id is not null").select(F.col("item_id").cast("string"), words(F.col("text")).alias("w"))
-    text = docs.select("doc_id", "text")
+    text = docs.select(key.alias("doc_id"), "text")
     hits = _long_hits(text, items.filter(F.size("w") >= WINDOW))
     short = items.filter(F.size("w").between(1, WINDOW - 1))
     if not short.isEmpty():
@@ -67,10 +68,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1)))
     found = (hits.groupBy("doc_id")
              .agg(F.collect_set(F.struct("at", "length")).alias("spans"), F.collect_set("item_id").alias("items"))
-             .select("doc_id", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
+             .select(F.col("doc_id").alias("key"), F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
                      F.sort_array("items").alias("items")))
-    counted = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
-    return counted.join(stored(found, "contaminated"), "doc_id", "left").select(
+    counted = docs.select("doc_id", key.alias("key"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    return counted.join(stored(found, "contaminated"), "key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 

@@ -23,7 +23,6 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
 SPACERS = " .,-_*~'"
 SAMPLE_ROWS = 20_000
-FEATURES = 20_000  # the most telling words and word beginnings that the score keeps
 #: A word starts from this many imagined documents of average toxicity, plus a twentieth of
 #: the toxic ones, so a word in few documents proves little.
 PRIOR_ROWS = 20
@@ -38,7 +37,7 @@ _DOUBLED = re.compile(rf"([{re.escape(''.join(LOOKALIKES))}])\1")
 _SPACED = re.compile(r"(?<!\S)(?:\S[ .\-_*]){3,}\S(?!\S)")
 _WORD = re.compile(r"[^\W\d_]+")
 _PUNCTUATION = ".,;:?\"'()[]{}#%&*"
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 60_000
 
 
 def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +167,8 @@ def toxicity_scores(docs: DataFrame, examples: DataFrame, labels: DataFrame, lab
         reader = Reader(characters)
         for batch in batches:
             n, toxic = Counter(), Counter()
-            for text, mark in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = {""}.union(*(reader.lookup(t, list) for t in reader.tokens(text)))
+            for text, mark in zip(batch.column(0), batch.column(1).to_pylist()):
+                found = {""}.union(*(reader.lookup(t, list) for t in reader.tokens(text.as_py())))
                 n.update(found)
                 if mark:
                     toxic.update(found)
@@ -184,7 +183,7 @@ def toxicity_scores(docs: DataFrame, examples: DataFrame, labels: DataFrame, lab
     prior = PRIOR_ROWS + (total["toxic"] if total else 0) / 20
     share = (F.col("toxic") + prior * average) / (F.col("n") + prior)
     telling = (counts.filter("feature <> ''").select("feature", share.alias("share")).filter(F.col("share") > 2 * average)
-               .orderBy(F.desc("share"), "feature").limit(FEATURES).collect())
+               .collect())  # each is in several toxic texts of the sample, so there are few
     weights = {r["feature"]: r["share"] for r in telling}
     least = min(average, 0.05)
 
@@ -192,8 +191,8 @@ def toxicity_scores(docs: DataFrame, examples: DataFrame, labels: DataFrame, lab
         reader = Reader(characters)
         strongest = lambda features: max(((weights[f], f) for f in features if f in weights), default=(least, None))
         for batch in batches:
-            found = [max((reader.lookup(t, strongest) for t in reader.tokens(text or "")), key=lambda x: x[0], default=(least, None))
-                     for text in batch.column(1).to_pylist()]
+            found = [max((reader.lookup(t, strongest) for t in reader.tokens(text.as_py() or "")), key=lambda x: x[0], default=(least, None))
+                     for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([f for _, f in found], pa.string())],
                 ["doc_id", "score", "evidence"])

@@ -156,9 +156,13 @@ def test_pipeline_keeps_one_clean_text(spark, tmp_path):
     rows = [(i, sentence(rng, 40) + (" blorgwit" if i % 4 == 0 else "")) for i in range(400)]
     clean = sentence(rng, 100)
     rows += [(500, clean), (501, clean.upper()), (502, clean + " more"), (503, "see " + item), (504, None), (505, sentence(rng, 40) + " bl0rgw1t")]
+    twice, nameless = sentence(rng, 50), sentence(rng, 50)  # of rows with one id or none, each is judged by its own text
+    rows += [(600, twice), (600, sentence(rng, 40) + " blorgwit"), (None, nameless), (None, nameless), (None, "see " + item), (None, sentence(rng, 40) + " blorgwit")]
     table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [r.doc_id for r in out].count(600) == [r.doc_id for r in out].count(None) == 1
+    kept = {r.doc_id for r in out if r.doc_id is not None}
     assert len(kept & {500, 501, 502}) == 1 and not kept & {503, 505} and 504 in kept
     assert {i for i in kept if i < 400} == {i for i in range(400) if i % 4}

@@ -83,6 +83,8 @@ def test_benchmark_overlap_equals_brute_force(spark):
     bench = spark.createDataFrame([(i, t, "x") for i, t in items], "item_id long, text string, doc_id string")
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination(table(spark, docs), bench).collect()}
     assert got == {i: brute_force_overlap(t, items) for i, t in docs}
+    odd = [(None, docs[0][1]), (None, "clean"), (1, "clean too"), (1, docs[0][1])]
+    assert sorted(r.n_hit for r in contamination(table(spark, odd), bench).collect()) == [0, 0, 13, 13]
     clean = contamination(table(spark, docs), bench.limit(0)).collect()
     assert len(clean) == len(docs) and all(r.n_hit == 0 and r["items"] == [] for r in clean)
 
