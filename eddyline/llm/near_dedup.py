@@ -186,10 +186,18 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, block_texts: int
 
 
 def _star_pairs(trie: DataFrame) -> DataFrame:
-    """Pair each text with one hub, the smallest id below a trie node, that it meets in the most trees."""
-    hubs = stored(trie.groupBy("node").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "hubs")
-    met = trie.join(hubs, "node").filter("a < id").groupBy("id", "a").agg(F.count(F.lit(1)).alias("trees"))
-    return met.groupBy("id").agg(F.max_by("a", F.struct("trees", -F.col("a"))).alias("a")).select("a", F.col("id").alias("b"))
+    """Pair each text with one hub, of those below its trie nodes the one that it meets in the most trees.
+
+    The hub of a node is its text with the most company over all trees. Among edited copies that is
+    the text closest to what they have in common, so most are similar to it if they are to any.
+    """
+    size = trie.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = stored(trie.join(size, "node").select("node", "id", "n"), "shared-nodes")
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    hubs = stored(shared.join(company, "id").groupBy("node").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("hub")), "hubs")
+    met = shared.join(hubs, "node").filter("hub <> id").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("trees"))
+    best = met.groupBy("id").agg(F.max_by("hub", F.struct("trees", -F.col("hub"))).alias("hub"))
+    return best.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
 def _mixed(trie: DataFrame, labels: DataFrame) -> DataFrame:
