@@ -1,13 +1,12 @@
 """Scoring texts with a weighted backoff automaton.
 
-Word n-grams counted over the corpus become an automaton: a state for each context, an arc
-for each word seen often after it, and a failure arc with a weight to the next shorter context. One
-pass over a text carries the state along and adds up log-probabilities.
-
-Every word of the corpus has a count, so the vocabulary grows with the corpus and is never
-held in one place. Documents are scored in blocks of bounded size, and each block is joined
-with the counts of its own words. Contexts are kept where an n-gram makes up
-a fixed share of all tokens; at most ``1 / SHARE`` n-grams of each order can.
+A state stands for the last word read. It has an arc for every word that followed it at least
+twice in the corpus, and a failure arc, with a weight, to the state that knows single words only. One pass
+over a text carries the state along and adds up log-probabilities.
+
+Words and word pairs are counted over the whole corpus, and the tables of both grow with it; nothing
+of them is held in one place. Texts are scored in blocks of bounded size. Each block gets
+the counts of its own words and pairs and compiles the part of the automaton that it can reach.
 """
 
 from __future__ import annotations
@@ -17,17 +16,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddyline.llm.text import SPACED_WORDS, hashed_words
+from eddyline.llm.text import SPACED_WORDS, hashed_words, mix
 from eddyline.workspace import stored
 
-SHARE = 1e-5
-DISCOUNT = 0.5
+LEAST = 2  # times a word must have followed another for an arc
+DISCOUNT = 0.5  # what each arc leaves to the failure arc
 BLOCK_BYTES = 16 << 20
-END = np.uint64(1)  # the token that ends every text
-_BITS = 17  # three common words, each below 2 ** 17, fit one long
+END = np.uint64(1)  # the token that ends every text; the next one starts in its state
+_HELD_WORDS = 1 << 21  # tokens of a block that are gathered before their pairs are counted
 
 
 def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -36,100 +35,84 @@ def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[np.ndarray]:
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 2048):
-            yield tokens(batch.slice(at, 2048).column(column).cast(pa.binary()).to_pylist())[0]
+            w, c = np.unique(tokens(batch.slice(at, 2048).column(0).cast(pa.binary()).to_pylist())[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(w.view(np.int64)), pa.array(c)], ["word", "c"])
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _parts(batches, 0):
-        w, c = np.unique(words, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(w.view(np.int64)), pa.array(c)], ["word", "c"])
+def _before(words: np.ndarray) -> np.ndarray:
+    """The word before each, END for the first."""
+    return np.concatenate([[END], words[:-1]])
+
+
+def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with their blocks to the distinct pairs of each block and how often training texts hold them."""
+    def counted(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        b, training = (np.concatenate(x) for x in zip(*parts))
+        a = _before(b)
+        _, first, place = np.unique(mix(a) + b, return_index=True, return_inverse=True)
+        n = np.bincount(place, training, len(first)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(first), block, np.int32)), pa.array(a[first].view(np.int64)),
+                                           pa.array(b[first].view(np.int64)), pa.array(n)], ["block", "a", "b", "c"])
+
+    held: dict[int, list] = {}
+    for batch in batches:
+        for at in range(0, batch.num_rows, 2048):
+            part = batch.slice(at, 2048)
+            owner, training = part.column(0).to_numpy(), part.column(1).to_numpy(zero_copy_only=False)
+            texts = part.column(2).cast(pa.binary())
+            for block in np.unique(owner).tolist():
+                mine = owner == block
+                words, bounds = tokens(texts.filter(pa.array(mine)).to_pylist())
+                held.setdefault(block, []).append((words, np.repeat(training[mine], np.diff(bounds)).astype(np.float64)))
+            if sum(len(w) for parts in held.values() for w, _ in parts) >= _HELD_WORDS:
+                yield from (counted(*x) for x in held.items())
+                held = {}
+    yield from (counted(*x) for x in held.items())
 
 
 @dataclass
 class Automaton:
-    """Frequent words in order of their hashes, and the arcs between contexts of them."""
-
-    common: np.ndarray  # sorted hashes; a word's number is its place plus 1
-    arcs: dict[tuple[int, int], tuple[float, int]]  # (state, word) to log-probability and next state
-    failure: list[tuple[float, int]]  # backoff weight and shorter context of each state; state 0 has none
-    start: list[int]  # the state after a word read in state 0
-
-    def number(self, words: np.ndarray) -> np.ndarray:
-        """The numbers of common words, 0 for all others."""
-        if not len(self.common):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.common, words), len(self.common) - 1)
-        return np.where(self.common[at] == words, at + 1, 0)
-
-    def score(self, words: list[int], single: list[float]) -> float:
-        """Log-probability of a text from its words' numbers and their single-word log-probabilities."""
-        state, total = 0, 0.0
-        arcs, failure, start = self.arcs, self.failure, self.start
-        for word, alone in zip(words, single):
-            while state:
-                arc = arcs.get((state, word))
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                weight, state = failure[state]
-                total += weight
-            else:
-                total += alone
-                state = start[word]
-        return total
-
-
-def compile_automaton(common: np.ndarray, counts: np.ndarray, single: np.ndarray, ngrams: dict[int, int]) -> Automaton:
-    """Build states, arcs and failure weights from the counts of frequent words and n-grams."""
-    mask = (1 << _BITS) - 1
-    grams = {}
-    for key, n in ngrams.items():
-        grams[tuple(x for x in (key >> 2 * _BITS, key >> _BITS & mask, key & mask) if x)] = n
-    total = grams | {(i + 1,): int(c) for i, c in enumerate(counts)}
-    contexts = sorted({g[:-1] for g in grams if g[:-1] in total}, key=lambda g: (len(g), g))
-    state = {(): 0} | {g: i + 1 for i, g in enumerate(contexts)}
-    follow: dict[tuple, list[tuple]] = {}
-    for g in grams:
-        follow.setdefault(g[:-1], []).append(g)
-    a = Automaton(common, {}, [(0.0, 0)], [0] * (len(common) + 1))
-
-    def longest(g: tuple) -> int:
-        while g not in state:
-            g = g[1:]
-        return state[g]
-
-    def lower(g: tuple) -> float:
-        """Probability of the last word of ``g`` given the others, by the model of shorter contexts."""
-        at, weight = state.get(g[:-1], None), 0.0
-        context = g[:-1]
-        while context:
-            if at:
-                arc = a.arcs.get((at, g[-1]))
-                if arc:
-                    return 10 ** (weight + arc[0])
-                weight += a.failure[at][0]
-            context = context[1:]
-            at = state.get(context)
-        return 10 ** (weight + single[g[-1] - 1])
-
-    for context in contexts:
-        seen, below = 0.0, 0.0
-        for g in follow[context]:
-            p = (total[g] - DISCOUNT) / total[context]
-            a.arcs[state[context], g[-1]] = (float(np.log10(p)), longest(g))
-            seen += p
-            below += lower(g[1:])
-        a.failure.append((float(np.log10(max(1 - seen, 1e-9) / max(1 - below, 1e-9))), longest(context[1:])))
-    for i in range(1, len(common) + 1):
-        a.start[i] = longest((i,))
-    return a
-
-
-def score_texts(docs: DataFrame, training: Column, share: float = SHARE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """States and arcs in order of their hashes, each with its log-probability; the last place stands for all others."""
+
+    words: np.ndarray
+    alone: np.ndarray  # log-probability of each word in the state that knows single words only
+    failure: np.ndarray  # weight of each word's failure arc
+    arcs: np.ndarray
+    weights: np.ndarray
+
+    @staticmethod
+    def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Places of ``keys`` in ``table``, its length where they are missing."""
+        at = np.searchsorted(table, keys)
+        return np.where(np.append(table, 0)[at] == keys, at, len(table)) if len(table) else np.zeros(len(keys), np.int64)
+
+    def read(self, words: np.ndarray) -> np.ndarray:
+        """What each word adds. As a state is the last word read, all steps are looked up at once."""
+        before = _before(words)
+        arc = self.find(self.arcs, mix(before) + words)
+        failed = self.failure[self.find(self.words, before)] + self.alone[self.find(self.words, words)]
+        return np.where(arc < len(self.arcs), self.weights[arc], failed)
+
+
+def compile_automaton(words: np.ndarray, counts: np.ndarray, followed: np.ndarray, alone: np.ndarray,
+                      a: np.ndarray, b: np.ndarray, n: np.ndarray) -> Automaton:
+    """Build arcs and failure weights from counts.
+
+    ``words`` are sorted, and ``alone`` has one more place, for unseen words. ``followed`` is the sum of the
+    discounted counts of all arcs that leave a word's state, those that this block doesn't need included.
+    """
+    left = np.append(1 - followed / np.maximum(counts, 1), 1.0)
+    keys = mix(a) + b
+    order = np.argsort(keys)
+    at_a, at_b = Automaton.find(words, a), Automaton.find(words, b)
+    p = (n - DISCOUNT) / np.append(counts, 1)[at_a] + left[at_a] * 10 ** alone[at_b]
+    return Automaton(words, alone, np.log10(left), keys[order], np.append(np.log10(p)[order], 0.0))
+
+
+def score_texts(docs: DataFrame, training: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every whole text with a model of the rows where ``training`` holds.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
@@ -139,8 +122,6 @@ def score_texts(docs: DataFrame, training: Column, share: float = SHARE, block_b
 
     A word never seen is one outcome, with the probability that absolute discounting leaves for it.
     """
-    if not 1 / share < 1 << _BITS:
-        raise ValueError(f"share must be above {1 / (1 << _BITS)}")
     examples = docs.filter(training).select("text")
     counts = stored(examples.mapInArrow(_word_counts, "word long, c long").groupBy("word").agg(F.sum("c").alias("c")), "word-counts")
     size = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v"),
@@ -149,70 +130,56 @@ def score_texts(docs: DataFrame, training: Column, share: float = SHARE, block_b
     discount = min(max(size["once"] / max(size["once"] + 2 * size["twice"], 1), 0.1), 0.9)
     unseen = max(discount * v, 1) / max(n, 1)
 
-    def alone(c: np.ndarray) -> np.ndarray:
-        return np.log10(np.where(c > 0, np.maximum(c - discount, 0.1) / max(n, 1), unseen))
-
-    least = max(share * n, 2)
-    frequent = counts.filter(F.col("c") >= least).collect()  # at most 1 / share rows
-    common = np.array([r["word"] for r in frequent], np.int64).view(np.uint64)
-    order = np.argsort(common)
-    common, often = common[order], np.array([r["c"] for r in frequent], np.int64)[order]
-    numbers = Automaton(common, {}, [], [])
-
-    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = numbers.number(np.array([END]))[0]
-        for words in _parts(batches, 0):
-            w = np.concatenate([[0, 0], numbers.number(words)])
-            a, b, c = w[:-2], w[1:-1], w[2:]
-            two = (b > 0) & (c > 0) & (b != end)
-            three = two & (a > 0) & (a != end)
-            keys = np.concatenate([(b[two] << _BITS) + c[two], (((a[three] << _BITS) + b[three]) << _BITS) + c[three]])
-            k, m = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(m)], ["gram", "c"])
-
-    grams = (examples.mapInArrow(ngrams, "gram long, c long").groupBy("gram").agg(F.sum("c").alias("c"))
-             .filter(F.col("c") >= least).collect())  # at most 1 / share rows of each order
-    automaton = docs.sparkSession.sparkContext.broadcast(
-        vars(compile_automaton(common, often, alone(often), {r["gram"]: r["c"] for r in grams})))
-
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(length // block_bytes) + 1
     kind = docs.schema["doc_id"].dataType.simpleString()
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
-    texts = docs.select(block.alias("block"), "doc_id", "text").repartition(blocks, "block")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
+    texts = docs.select(block.alias("block"), F.coalesce(training, F.lit(False)).alias("training"), "doc_id", "text").repartition(blocks, "block")
+
+    # a pair has one row for each block that holds it, so its count and where it is needed come out of one shuffle
+    pair = Window.partitionBy("a", "b")
+    pairs = stored(texts.select("block", "training", "text").mapInArrow(_block_pairs, "block int, a long, b long, c long")
+                   .select("block", "a", "b", F.sum("c").over(pair).alias("c"), F.row_number().over(pair.orderBy("block")).alias("nth"))
+                   .filter(F.col("c") >= LEAST), "word-pairs")
+    followed = pairs.filter("nth = 1").groupBy(F.col("a").alias("word")).agg(F.sum(F.col("c") - DISCOUNT).alias("followed"))
+    known = stored(counts.join(followed, "word", "left"), "word-states")
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner = batch.column(0).to_numpy()
             for b in np.unique(owner):
-                part = batch.column(2).cast(pa.binary()).filter(pa.array(owner == b)).to_pylist()
-                w = np.unique(tokens(part)[0]).view(np.int64)
+                part = batch.column(1).cast(pa.binary()).filter(pa.array(owner == b)).to_pylist()
+                w = np.unique(np.append(tokens(part)[0], END)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(w), b, np.int32)), pa.array(w)], ["block", "word"])
 
-    wanted = texts.mapInArrow(needed, "block int, word long").distinct().join(counts, "word")
+    words = texts.select("block", "text").mapInArrow(needed, "block int, word long").distinct().join(known, "word")
+    nothing = F.lit(None)
+    model = words.select("block", F.col("word").alias("a"), nothing.cast("long").alias("b"), "c", F.coalesce("followed", F.lit(0.0)).alias("followed")).unionByName(
+        pairs.select("block", "a", "b", "c", nothing.cast("double").alias("followed")))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        model = Automaton(**automaton.value)
-        words = right.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        words, c = np.append(words[order], np.iinfo(np.uint64).max), np.append(right.column("c").to_numpy()[order], 0)
+        a, c, followed = (right.column(x).to_numpy() for x in ("a", "c", "followed"))
+        a, is_word = a.view(np.uint64), np.asarray(right.column("b").is_null())
+        b = right.column("b").fill_null(0).to_numpy().view(np.uint64)
+        order = np.flatnonzero(is_word)[np.argsort(a[is_word])]
+        arc = np.flatnonzero(~is_word)
+        _, once = np.unique(mix(a[arc]) + b[arc], return_index=True)
+        arc = arc[once]
+        seen = np.append(c[order], 0)
+        alone = np.log10(np.append(np.maximum(c[order] - discount, 0.1) / max(n, 1), unseen))
+        automaton = compile_automaton(a[order], c[order], followed[order], alone, a[arc], b[arc], c[arc])
         out = []
         for batch in left.to_batches(max_chunksize=512):
-            read, bounds = tokens(batch.column(2).cast(pa.binary()).to_pylist())
-            at = np.searchsorted(words[:-1], read)
-            seen = np.where(words[at] == read, c[at], 0)
-            single, base, number = alone(seen), np.log10((seen + 1) / (n + v + 1)), model.number(read)
-            spans = list(zip(bounds, bounds[1:]))
+            read, bounds = tokens(batch.column(3).cast(pa.binary()).to_pylist())
+            count = seen[automaton.find(automaton.words, read)]
+            total = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]) if len(bounds) > 1 else x)
             out.append(pa.table({
-                "doc_id": batch.column(1),
-                "n_tokens": pa.array([int(j - i) for i, j in spans], pa.int64()),
-                "n_known": pa.array([int((seen[i:j] > 0).sum()) for i, j in spans], pa.int64()),
-                "train_tokens": pa.array([n] * len(spans), pa.int64()),
-                "base_score": pa.array([float(base[i:j].sum()) for i, j in spans], pa.float64()),
-                "score": pa.array([model.score(number[i:j].tolist(), single[i:j].tolist()) for i, j in spans], pa.float64())}))
+                "doc_id": batch.column(2), "n_tokens": pa.array(np.diff(bounds).astype(np.int64)), "n_known": total((count > 0).astype(np.int64)),
+                "train_tokens": pa.array(np.full(batch.num_rows, n, np.int64)),
+                "base_score": total(np.log10((count + 1) / (n + v + 1))), "score": total(automaton.read(read))}))
         return pa.concat_tables(out) if out else empty
 
     empty = pa.table({k: pa.array([], t) for k, t in [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                                                       ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]})
-    return texts.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
+    return texts.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

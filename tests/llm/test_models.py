@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -94,7 +95,7 @@ def test_language_model_prefers_what_it_has_seen(spark):
     rng = random.Random(5)
     rows = [(i, "the cat sat on the mat " * rng.randrange(1, 5)) for i in range(100)] + ODD + [(950, "mat the on sat cat the"), (951, "the cat sat on the mat")]
     docs = table(spark, rows)
-    got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 950, share=0.001, block_bytes=20_000).collect()}
+    got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 950, block_bytes=20_000).collect()}
     assert len(got) == len(rows)
     assert got[951].base_score == pytest.approx(got[950].base_score) and got[951].score > got[950].score + 2
     assert got[901].n_tokens == got[902].n_tokens == got[903].n_tokens == 1
@@ -103,6 +104,27 @@ def test_language_model_prefers_what_it_has_seen(spark):
     assert len(untrained) == len(rows) and all(np.isfinite(r.score) for r in untrained)
 
 
+@pytest.mark.parametrize("block_bytes", [300, 1 << 20])
+def test_language_model_equals_brute_force(spark, block_bytes):
+    rng = random.Random(11)
+    rows = [(i, " ".join(rng.choice("abcdefghij") * rng.choice([1, 1, 2]) for _ in range(rng.randrange(30)))) for i in range(80)] + [(80, "Zz a\tB  c"), (None, "a b"), (81, None)]
+    train = [["</s>", *(t or "").lower().split(), "</s>"] for i, t in rows if i is not None and i % 5]
+    one, two = Counter(w for t in train for w in t[1:]), Counter(p for t in train for p in zip(t, t[1:]))
+    n, single = sum(one.values()), Counter(one.values())
+    discount = min(max(single[1] / max(single[1] + 2 * single[2], 1), 0.1), 0.9)
+    alone = lambda w: (max(one[w] - discount, 0.1) if w in one else max(discount * len(one), 1)) / n
+
+    def p(a, b):
+        arcs = {y: c - 0.5 for (x, y), c in two.items() if x == a and c >= 2}
+        return arcs.get(b, 0) / max(one[a], 1) + (1 - sum(arcs.values()) / max(one[a], 1)) * alone(b)
+
+    for r in score_texts(table(spark, rows), F.col("doc_id") % 5 != 0, block_bytes=block_bytes).collect():
+        text = ["</s>", *(dict(rows)[r.doc_id] or "").lower().split(), "</s>"]
+        assert (r.n_tokens, r.train_tokens) == (len(text) - 1, n)
+        assert r.score == pytest.approx(sum(np.log10(p(a, b)) for a, b in zip(text, text[1:]))), r
+        assert r.base_score == pytest.approx(sum(np.log10((one[w] + 1) / (n + len(one) + 1)) for w in text[1:]))
+
+
 def test_disguised_words_score_as_toxic_on_held_out_rows(spark):
     # "blorgwit" is a made-up insult; the disguises are made up for the test
     rng = random.Random(6)
