@@ -6,7 +6,7 @@ over a text carries the state along and adds up log-probabilities.
 
 Words and word pairs are counted over the whole corpus, and the tables of both grow with it; nothing
 of them is held in one place. Texts are scored in blocks of bounded size. Each block gets
-the counts of its own words and pairs and compiles the part of the automaton that it can reach.
+the counts of its own words and pairs, the part of the automaton that it can reach.
 """
 
 from __future__ import annotations
@@ -47,22 +47,27 @@ def _before(words: np.ndarray) -> np.ndarray:
     return np.concatenate([[END], words[:-1]])
 
 
+def _arcs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The names of the arcs from the states of some words to others."""
+    return mix(before) + words
+
+
 def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts with their blocks to the distinct pairs of each block and how often training texts hold them."""
     def counted(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         b, training = (np.concatenate(x) for x in zip(*parts))
         a = _before(b)
-        _, first, place = np.unique(mix(a) + b, return_index=True, return_inverse=True)
+        arcs, first, place = np.unique(_arcs(a, b), return_index=True, return_inverse=True)
         n = np.bincount(place, training, len(first)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(first), block, np.int32)), pa.array(a[first].view(np.int64)),
-                                           pa.array(b[first].view(np.int64)), pa.array(n)], ["block", "a", "b", "c"])
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(first), block, np.int32)), pa.array(arcs.view(np.int64)),
+                                           pa.array(a[first].view(np.int64)), pa.array(n)], ["block", "arc", "word", "c"])
 
     held: dict[int, list] = {}
     for batch in batches:
         for at in range(0, batch.num_rows, 2048):
             part = batch.slice(at, 2048)
             owner, training = part.column(0).to_numpy(), part.column(1).to_numpy(zero_copy_only=False)
-            texts = part.column(2).cast(pa.binary())
+            texts = part.column(3).cast(pa.binary())
             for block in np.unique(owner).tolist():
                 mine = owner == block
                 words, bounds = tokens(texts.filter(pa.array(mine)).to_pylist())
@@ -75,13 +80,14 @@ def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Automaton:
-    """States and arcs in order of their hashes, each with its log-probability; the last place stands for all others."""
+    """The states and arcs that a block of texts can reach, in order of their hashes."""
 
     words: np.ndarray
-    alone: np.ndarray  # log-probability of each word in the state that knows single words only
-    failure: np.ndarray  # weight of each word's failure arc
+    counts: np.ndarray  # of each word in the corpus, and 0 for all others
+    failure: np.ndarray  # what the arcs of each word's state leave to its failure arc, and 1 for all others
+    alone: np.ndarray  # probability of each word in the state that knows single words only, and that of all others
     arcs: np.ndarray
-    weights: np.ndarray
+    taken: np.ndarray  # how often the corpus takes each arc, and 0 for all others
 
     @staticmethod
     def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -89,27 +95,15 @@ class Automaton:
         at = np.searchsorted(table, keys)
         return np.where(np.append(table, 0)[at] == keys, at, len(table)) if len(table) else np.zeros(len(keys), np.int64)
 
-    def read(self, words: np.ndarray) -> np.ndarray:
-        """What each word adds. As a state is the last word read, all steps are looked up at once."""
-        before = _before(words)
-        arc = self.find(self.arcs, mix(before) + words)
-        failed = self.failure[self.find(self.words, before)] + self.alone[self.find(self.words, words)]
-        return np.where(arc < len(self.arcs), self.weights[arc], failed)
-
+    def read(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The log-probability that each word adds; ``at`` are their places.
 
-def compile_automaton(words: np.ndarray, counts: np.ndarray, followed: np.ndarray, alone: np.ndarray,
-                      a: np.ndarray, b: np.ndarray, n: np.ndarray) -> Automaton:
-    """Build arcs and failure weights from counts.
-
-    ``words`` are sorted, and ``alone`` has one more place, for unseen words. ``followed`` is the sum of the
-    discounted counts of all arcs that leave a word's state, those that this block doesn't need included.
-    """
-    left = np.append(1 - followed / np.maximum(counts, 1), 1.0)
-    keys = mix(a) + b
-    order = np.argsort(keys)
-    at_a, at_b = Automaton.find(words, a), Automaton.find(words, b)
-    p = (n - DISCOUNT) / np.append(counts, 1)[at_a] + left[at_a] * 10 ** alone[at_b]
-    return Automaton(words, alone, np.log10(left), keys[order], np.append(np.log10(p)[order], 0.0))
+        As a state is the last word read, all steps of the traversal are looked up at once. An
+        arc adds its discounted share to what the failure arc would give.
+        """
+        state = np.concatenate([self.find(self.words, np.array([END])), at[:-1]])
+        taken = self.taken[self.find(self.arcs, _arcs(_before(words), words))]
+        return np.log10(np.where(taken > 0, taken - DISCOUNT, 0) / np.maximum(self.counts[state], 1) + self.failure[state] * self.alone[at])
 
 
 def score_texts(docs: DataFrame, training: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -137,46 +131,45 @@ def score_texts(docs: DataFrame, training: Column, block_bytes: int = BLOCK_BYTE
     texts = docs.select(block.alias("block"), F.coalesce(training, F.lit(False)).alias("training"), "doc_id", "text").repartition(blocks, "block")
 
     # a pair has one row for each block that holds it, so its count and where it is needed come out of one shuffle
-    pair = Window.partitionBy("a", "b")
-    pairs = stored(texts.select("block", "training", "text").mapInArrow(_block_pairs, "block int, a long, b long, c long")
-                   .select("block", "a", "b", F.sum("c").over(pair).alias("c"), F.row_number().over(pair.orderBy("block")).alias("nth"))
-                   .filter(F.col("c") >= LEAST), "word-pairs")
-    followed = pairs.filter("nth = 1").groupBy(F.col("a").alias("word")).agg(F.sum(F.col("c") - DISCOUNT).alias("followed"))
+    arc = Window.partitionBy("arc")
+    arcs = stored(texts.mapInArrow(_block_pairs, "block int, arc long, word long, c long")
+                  .select("block", "arc", F.sum("c").over(arc).alias("c"), F.when(F.row_number().over(arc.orderBy("block")) == 1, F.col("word")).alias("word"))
+                  .filter(F.col("c") >= LEAST), "arcs")
+    followed = arcs.filter("word is not null").groupBy("word").agg(F.sum(F.col("c") - DISCOUNT).alias("followed"))
     known = stored(counts.join(followed, "word", "left"), "word-states")
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner = batch.column(0).to_numpy()
             for b in np.unique(owner):
-                part = batch.column(1).cast(pa.binary()).filter(pa.array(owner == b)).to_pylist()
+                part = batch.column(3).cast(pa.binary()).filter(pa.array(owner == b)).to_pylist()
                 w = np.unique(np.append(tokens(part)[0], END)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(w), b, np.int32)), pa.array(w)], ["block", "word"])
 
-    words = texts.select("block", "text").mapInArrow(needed, "block int, word long").distinct().join(known, "word")
-    nothing = F.lit(None)
-    model = words.select("block", F.col("word").alias("a"), nothing.cast("long").alias("b"), "c", F.coalesce("followed", F.lit(0.0)).alias("followed")).unionByName(
-        pairs.select("block", "a", "b", "c", nothing.cast("double").alias("followed")))
+    # all columns are passed on, so that the texts are shuffled once for this and for the scores
+    words = texts.mapInArrow(needed, "block int, word long").distinct().join(known, "word")
+    model = words.select("block", F.col("word").alias("name"), "c", F.coalesce("followed", F.lit(0.0)).alias("followed")).unionByName(
+        arcs.select("block", F.col("arc").alias("name"), "c", F.lit(None).cast("double").alias("followed")))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        a, c, followed = (right.column(x).to_numpy() for x in ("a", "c", "followed"))
-        a, is_word = a.view(np.uint64), np.asarray(right.column("b").is_null())
-        b = right.column("b").fill_null(0).to_numpy().view(np.uint64)
-        order = np.flatnonzero(is_word)[np.argsort(a[is_word])]
-        arc = np.flatnonzero(~is_word)
-        _, once = np.unique(mix(a[arc]) + b[arc], return_index=True)
-        arc = arc[once]
-        seen = np.append(c[order], 0)
-        alone = np.log10(np.append(np.maximum(c[order] - discount, 0.1) / max(n, 1), unseen))
-        automaton = compile_automaton(a[order], c[order], followed[order], alone, a[arc], b[arc], c[arc])
+        name, c, followed = (right.column(x).to_numpy() for x in ("name", "c", "followed"))
+        name, order = name.view(np.uint64), np.argsort(name.view(np.uint64))
+        is_arc = np.asarray(right.column("followed").is_null())[order]
+        word, arc = order[~is_arc], order[is_arc]
+        count = np.append(c[word], 0)
+        automaton = Automaton(
+            name[word], count, np.append(1 - followed[word] / np.maximum(c[word], 1), 1.0),
+            np.append(np.maximum(c[word] - discount, 0.1) / max(n, 1), unseen), name[arc], np.append(c[arc], 0))
         out = []
         for batch in left.to_batches(max_chunksize=512):
             read, bounds = tokens(batch.column(3).cast(pa.binary()).to_pylist())
-            count = seen[automaton.find(automaton.words, read)]
+            at = automaton.find(automaton.words, read)
+            seen = count[at]
             total = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]) if len(bounds) > 1 else x)
             out.append(pa.table({
-                "doc_id": batch.column(2), "n_tokens": pa.array(np.diff(bounds).astype(np.int64)), "n_known": total((count > 0).astype(np.int64)),
+                "doc_id": batch.column(2), "n_tokens": pa.array(np.diff(bounds).astype(np.int64)), "n_known": total((seen > 0).astype(np.int64)),
                 "train_tokens": pa.array(np.full(batch.num_rows, n, np.int64)),
-                "base_score": total(np.log10((count + 1) / (n + v + 1))), "score": total(automaton.read(read))}))
+                "base_score": total(np.log10((seen + 1) / (n + v + 1))), "score": total(automaton.read(read, at))}))
         return pa.concat_tables(out) if out else empty
 
     empty = pa.table({k: pa.array([], t) for k, t in [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
