@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.text import tokens
 from eddyline.operators.joins import asof_rule_join, rule_ranges
+from eddyline.operators.sequence import keyed_row_number
 from eddyline.sources.clients import (FolderDeliveryClient, FolderHashClient, deliver_in_groups,
                                       read_hash)
 from eddyline.sources.topic import encode_word_message, subscribe
@@ -387,7 +388,9 @@ def order_rows_insert_into_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders appended, by position, to a registered ``(user, amout)`` sink table.
 
     The sink writes ``user-amount`` text lines (empty text for a null amount); each
-    micro-batch overwrites its own partition, so replays add nothing twice.
+    micro-batch overwrites its own partition, so replays add nothing twice. Returns the
+    orders that the sink received: lines carry no order id, so of orders with equal user and
+    amount as many are returned as the sink has lines for them.
     """
     orders = read_table(spark, folder, "order_events")
     replay = Replay(spark, orders, "order_id", "order-sink")
@@ -406,7 +409,11 @@ def order_rows_insert_into_sink(spark: SparkSession, folder: str) -> DataFrame:
                 .trigger(availableNow=True).start())
 
     replay.in_runs(start)
-    return orders.dropDuplicates(["order_id"]).select("order_id", "user_id", "amount")
+    received = spark.table(table).groupBy("user", "amout").agg(F.count(F.lit(1)).alias("lines"))
+    once = orders.dropDuplicates(["order_id"]).select("order_id", "user_id", "amount")
+    numbered = keyed_row_number(once, ["user_id", "amount"], ["order_id"], "nth")
+    same = F.col("user_id").eqNullSafe(F.col("user")) & F.col("amount").eqNullSafe(F.col("amout"))
+    return numbered.join(received, same & (F.col("nth") <= F.col("lines"))).select("order_id", "user_id", "amount")
 
 
 def order_session_totals_stream(spark: SparkSession, folder: str, lateness: str = "5 minutes") -> DataFrame:

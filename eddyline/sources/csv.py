@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructType)
 
-# a comma with an even number of double quotes after it lies outside any quoted field
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# a field after its comma: quoted from end to end, or anything up to the next comma
+_FIELD = r',(\s*+"[^"]*+(?:""[^"]*+)*+"\s*+(?=,|\z)|[^,]*+)'
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
@@ -29,10 +29,11 @@ def csv_fields(line: Column, quoted: bool = True, sep: str = ",") -> Column:
     """Split one record into an array of raw field texts; trailing empty fields are kept.
 
     With ``quoted``, commas inside double-quoted fields do not split; the fields keep
-    their quotes until read with :func:`csv_field`.
+    their quotes until read with :func:`csv_field`. A quote inside an unquoted field is
+    an ordinary character.
     """
     if quoted and sep == ",":
-        return F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+        return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
     return F.split(line, _escape(sep), -1)
 
 

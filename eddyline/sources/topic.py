@@ -72,7 +72,8 @@ def tail_from_latest(records: DataFrame, started_at: Column) -> DataFrame:
 
 
 def message_text(value: Column) -> Column:
-    return F.decode(value, "UTF-8")
+    """The bytes read as UTF-8; what is not valid becomes U+FFFD."""
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def message_fields(value: Column) -> Column:
