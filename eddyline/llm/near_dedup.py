@@ -4,7 +4,7 @@ A text is its set of five-word runs. Each tree of the forest sorts the texts by
 signature of its own; texts below one trie node share a signature prefix. Whole signatures
 merge the closest texts first; prefixes are then shortened until pairs at the threshold
 are found with the wanted recall. There, texts meet the centres of classes before they meet
-each other. Pairs whose signatures rule out a link are passed over; every link is verified
+each other. Pairs whose signatures or sketches rule out a link are passed over; every link is verified
 on the full sets. Once the classes are known, the links inside them are counted: all pairs of a
 class are compared, block by block.
 """
@@ -28,6 +28,7 @@ TREES = 20
 DEPTH = 8
 RECALL = 0.999
 SAMPLE = 512  # hashes of a set that are compared before whole sets are
+BINS = 512  # parts of the hash range that a sketch keeps the smallest hash of
 BLOCK_TEXTS = 256  # texts of a class that are compared with as many others in one group
 BLOCK_RUNS = 1 << 20  # shingles of such a block
 
@@ -113,6 +114,42 @@ def _forest(trees: int, depth: int):
     return run
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task body: texts to their number of shingles and one byte for the smallest hash in each of BINS bins, 0 if it is empty."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 512):
+            part = batch.slice(at, 512)
+            sizes, sketches = [], []
+            for runs in _shingles(part.column(1).cast(pa.binary()).to_pylist()):
+                hashes = np.sort(mix(runs ^ np.uint64(0x2545F491)))
+                bins, first = np.unique(hashes // np.uint64((1 << 64) // BINS), return_index=True)
+                sketch = np.zeros(BINS, np.uint8)
+                sketch[bins.astype(np.int64)] = hashes[first] % np.uint64(255) + np.uint64(1)
+                sizes.append(len(runs))
+                sketches.append(sketch.view(np.int64).tolist())
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))], ["id", "runs", "sketch"])
+
+
+def sketches_allow(a: Column, b: Column, runs: Column, threshold: float = THRESHOLD) -> Column:
+    """Whether two sketches leave room for a similarity of ``threshold``; ``runs`` is the shingles of both texts.
+
+    The bins in use are a sample of the union without repeats, so for texts of fewer shingles than
+    there are bins the estimate is nearly exact. As in ``least_share``, four standard deviations are allowed.
+    """
+    def used(bits: Column) -> Column:
+        for fold in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, fold))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+
+    # bins in use, and those among them that differ
+    both = F.zip_with(a, b, lambda x, y: used(x.bitwiseOR(y)) * 1024 + used(x.bitwiseXOR(y)))
+    total = F.aggregate(both, F.lit(0), lambda s, v: s + v)
+    in_use, differing = F.floor(total / 1024), total % 1024
+    spread = threshold * (1 - threshold) * F.greatest(1 / in_use - (1 + threshold) / runs, F.lit(0.0))
+    return 1 - differing / in_use >= threshold - 4 * F.sqrt(spread) - 1e-9
+
+
 def _prefix(signature: Column, tree: int, length: int) -> Column:
     """The first ``length`` hashes of the signature that ``tree`` sorts by."""
     return F.get(signature, F.lit(tree)).bitwiseAND(F.lit((1 << 8 * length) - 1 if length < 8 else -1))
@@ -167,7 +204,11 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, block_texts: int
     centred = _likely(_centre_pairs(mixed, edges), nodes, threshold)
     edges = stored(edges.unionByName(_verified(text, centred, threshold)), "links")
     labels = components(edges)
-    crossed = _cross_pairs(_mixed(mixed.select("id", "tree", "node"), labels), nodes, shorter, threshold)
+    mixed = _mixed(mixed.select("id", "tree", "node"), labels)
+    left = stored(mixed.select(F.col("id").alias("doc_id")).distinct(), "left-over")
+    sketched = text.join(left, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(
+        _sketches, "id long, runs long, sketch array<long>")
+    crossed = _cross_pairs(mixed, nodes.join(stored(sketched, "sketches"), "id"), shorter, threshold)
     edges = stored(edges.unionByName(_verified(text, crossed, threshold)), "links")
     labels = components(edges)
 
@@ -234,8 +275,9 @@ def _cross_pairs(mixed: DataFrame, nodes: DataFrame, length: int, threshold: flo
     """Likely pairs below one trie node whose texts are in different classes so far, each from the first tree where they meet."""
     t = stored(mixed.join(nodes, "id"), "signed")
     x, y = (t.select("node", F.col("tree").alias(f"t{i}"), F.col("id").alias(i), F.col("signature").alias(f"s{i}"),
-                     F.col("class").alias(f"c{i}"), F.col("single").alias(f"single_{i}")) for i in "xy")
+                     F.col("runs").alias(f"runs_{i}"), F.col("sketch").alias(f"sketch_{i}"), F.col("class").alias(f"c{i}"), F.col("single").alias(f"single_{i}")) for i in "xy")
     likely = (_first_meeting(F.col("sx"), F.col("sy"), length) == F.col("tx")) & maybe_similar(F.col("sx"), F.col("sy"), threshold)
+    likely &= sketches_allow(F.col("sketch_x"), F.col("sketch_y"), F.col("runs_x") + F.col("runs_y"), threshold)
     found = x.filter("single_x").join(y.withColumnRenamed("node", "n"), (F.col("node") == F.col("n")) & F.expr("not single_y or x < y") & likely)
     # members of two classes meet only where both classes do, so no class is paired with itself
     classes = t.filter("not single").select("node", "class").distinct()
