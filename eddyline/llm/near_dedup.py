@@ -145,9 +145,13 @@ def sketches_allow(a: Column, b: Column, runs: Column, threshold: float = THRESH
     # bins in use, and those among them that differ
     both = F.zip_with(a, b, lambda x, y: used(x.bitwiseOR(y)) * 1024 + used(x.bitwiseXOR(y)))
     total = F.aggregate(both, F.lit(0), lambda s, v: s + v)
-    in_use, differing = F.floor(total / 1024), total % 1024
-    spread = threshold * (1 - threshold) * F.greatest(1 / in_use - (1 + threshold) / runs, F.lit(0.0))
-    return 1 - differing / in_use >= threshold - 4 * F.sqrt(spread) - 1e-9
+
+    def allowed(counts: Column) -> Column:
+        in_use, differing = F.floor(counts / 1024), counts % 1024
+        spread = threshold * (1 - threshold) * F.greatest(1 / in_use - (1 + threshold) / runs, F.lit(0.0))
+        return 1 - differing / in_use >= threshold - 4 * F.sqrt(spread) - 1e-9
+
+    return F.get(F.transform(F.array(total), allowed), F.lit(0))  # a lambda's argument is computed only once
 
 
 def _prefix(signature: Column, tree: int, length: int) -> Column:
