@@ -13,7 +13,7 @@ def test_pairs_of_a_frequent_name_are_spread(spark, tmp_path):
     lines = [("people.csv", f"ann,{30 + i % 2},12") for i in range(400)] + [("people.csv", "bob,5,1")]
     lines += [("weights.csv", "ann,0.50")] * 299 + [("weights.csv", "ann,-0.0"), ("weights.csv", "bob,2"), ("weights.csv", "eve,2")]
     write(spark, str(tmp_path), "people_lines", [(i, *x) for i, x in enumerate(lines)], "line_no long, file string, line string")
-    for job in (people.person_weighted_age_join,):
+    for job in (people.person_weighted_age_join, people.person_weight_join_hinted):
         got = job(spark, str(tmp_path))
         assert got.columns == ["name", "age", "weight", "weighted"]
         counts = {tuple(r)[:4]: r["count"] for r in got.groupBy("name", "age", "weight", "weighted").count().collect()}
