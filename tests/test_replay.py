@@ -2,11 +2,13 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from eddyline.plans.streams import to_files
 from eddyline.streaming.replay import Replay
+from eddyline.workspace import stored
 
 
 def folders(path):
@@ -40,3 +42,9 @@ def test_tiny_tables(spark, rows):
     replay = Replay(spark, spark.range(rows), "id", "replay-tiny")
     replay.in_runs(lambda stream: to_files(stream, replay))
     assert spark.read.schema("id long").parquet(replay.out).count() == rows
+
+
+def test_stored_tables_are_compressed_well(spark):
+    table = stored(spark.range(1000).selectExpr("id", "repeat('made up text ', 9) AS text"), "compressed")
+    files = [f.removeprefix("file://") for f in table.inputFiles()]
+    assert files and all(pq.read_metadata(f).row_group(0).column(1).compression == "ZSTD" for f in files)
