@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A space between white space, or at the end after white space; these belong to longer gaps.
 _WIDE_GAP = re.compile(r"\s \s|\s \Z")
-_CACHED_PIECES = 80_000
+_CACHED_WORDS = 80_000
+_CACHED_LENGTH = 64  # characters; longer words hardly come again
 _CACHED_PAIRS = 80_000
 _ROWS = 256
 
@@ -45,9 +47,8 @@ class Automaton:
     born: list[int]  # the merge that made it, -1 for a byte
     cut: dict[tuple[int, int], int]  # arcs that a merge removed, and that merge
     special: dict[str, int]
-    arcs: dict[bytes, int] = field(default_factory=dict)
-    longest: int = 1
-    known: dict[str, list[int]] = field(default_factory=dict)
+    reach: dict[bytes, int] = field(default_factory=dict)  # the longest arc along each beginning of an arc, -1 for none
+    shorter: list[int] = field(default_factory=list)  # the next shorter arc along the same bytes
     pairs: dict[int, bool] = field(default_factory=dict)
 
     def joins(self, a: int, b: int) -> bool:
@@ -74,54 +75,97 @@ class Automaton:
             if born_b == merges:
                 b = self.left[b]
 
+    def longest_arc(self, word: bytes, start: int) -> int:
+        """The longest arc along ``word`` from ``start``; most are about four bytes long, so the search begins there."""
+        reach, end = self.reach, start + 4
+        found = reach.get(word[start:end])
+        if found is None:
+            while found is None and end > start:
+                end -= 1
+                found = reach.get(word[start:end])
+            return -1 if found is None else found
+        while end < len(word):
+            end += 1
+            further = reach.get(word[start:end])
+            if further is None:
+                break
+            found = further
+        return found
+
     def encode_word(self, word: bytes) -> list[int]:
         """Follow the longest arcs whose states may follow each other.
 
         A path without a broken arc is the encoding of what it has read, so a position where it
         cannot go on lies on no other path either and is passed over from then on.
         """
-        if word in self.arcs:
-            return [self.arcs[word]]
-        size, longest = len(word), self.longest
+        size, labels, shorter = len(word), self.labels, self.shorter
         ids: list[int] = []
         closed: set[int] = set()
-        i, j = 0, min(size, longest)
+        i, token = 0, self.longest_arc(word, 0)
         while i < size:
-            while j > i:
-                token = self.arcs.get(word[i:j])
-                if token is not None and j not in closed and (not ids or self.joins(ids[-1], token)):
-                    break
-                j -= 1
-            if j > i:
+            while token >= 0 and (i + len(labels[token]) in closed or ids and not self.joins(ids[-1], token)):
+                token = shorter[token]
+            if token >= 0:
                 ids.append(token)
-                i, j = j, min(size, j + longest)
+                i += len(labels[token])
+                token = self.longest_arc(word, i)
             else:
                 closed.add(i)
-                j = i - 1
-                i -= len(self.labels[ids.pop()])
+                last = ids.pop()
+                i -= len(labels[last])
+                token = shorter[last]
         return ids
 
-    def encode(self, text: str, split: regex.Pattern, special: regex.Pattern | None) -> list[int]:
+
+class Recent(dict):
+    """What ``make`` returns for each key, remembered for keys met lately.
+
+    When it is full, keys that were not asked for since it was last full are forgotten, so frequent ones stay.
+    """
+
+    def __init__(self, make: Callable[[str], list[int]], size: int = _CACHED_WORDS):
+        super().__init__()
+        self.make, self.size = make, size
+        self.before: dict[str, list[int]] = {}
+
+    def __missing__(self, key: str) -> list[int]:
+        known = self.before.get(key)
+        if known is None:
+            known = self.make(key)
+        if len(key) <= _CACHED_LENGTH:
+            if len(self) >= self.size:
+                self.before = self.copy()
+                self.clear()
+            self[key] = known
+        return known
+
+
+class Encoder:
+    """An automaton together with the words that it has read lately."""
+
+    def __init__(self, automaton: Automaton):
+        names = "|".join(map(regex.escape, sorted(automaton.special, key=len, reverse=True)))
+        self.special = automaton.special
+        self.names = regex.compile(f"({names})") if names else None
+        self.split = regex.compile(SPLIT)
+        self.words = Recent(lambda word: automaton.encode_word(word.encode()))
+        self.spaced = Recent(lambda piece: self._encode_piece(" " + piece))  # what follows a lone space, up to the next
+
+    def encode(self, text: str) -> list[int]:
         ids: list[int] = []
-        for part in special.split(text) if special else [text]:
+        for part in self.names.split(text) if self.names else [text]:
             if part in self.special:
                 ids.append(self.special[part])
             elif _WIDE_GAP.search(part):
-                ids += self._encode_piece(part, split)
+                ids += self._encode_piece(part)
             else:  # a word always starts at a lone space, so what lies between spaces can be looked up whole
                 first, *rest = part.split(" ")
-                ids += self._encode_piece(first, split)
-                for piece in rest:
-                    known = self.known.get(piece)
-                    if known is None:
-                        if len(self.known) >= _CACHED_PIECES:
-                            self.known.clear()
-                        known = self.known[piece] = self._encode_piece(" " + piece, split)
-                    ids += known
+                ids += self._encode_piece(first)
+                ids += chain.from_iterable(map(self.spaced.__getitem__, rest))
         return ids
 
-    def _encode_piece(self, piece: str, split: regex.Pattern) -> list[int]:
-        return [i for word in split.findall(piece) for i in self.encode_word(word.encode())]
+    def _encode_piece(self, piece: str) -> list[int]:
+        return [i for word in self.split.findall(piece) for i in self.words[word]]
 
 
 def compile_vocabulary(path: str) -> Automaton:
@@ -135,26 +179,31 @@ def compile_vocabulary(path: str) -> Automaton:
     vocab = model["vocab"]
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     size = max([*vocab.values(), *special.values()]) + 1
-    a = Automaton([b""] * size, [-1] * size, [-1] * size, [-1] * size, {}, special)
+    a = Automaton([b""] * size, [-1] * size, [-1] * size, [-1] * size, {}, special, shorter=[-1] * size)
+    arcs: dict[bytes, int] = {}
     for token, i in vocab.items():
         if token not in special:
             a.labels[i] = bytes(letters[c] for c in token)
             if len(token) == 1:
-                a.arcs[a.labels[i]] = i
+                arcs[a.labels[i]] = i
     for n, pair in enumerate(model["merges"]):
         u, v = (vocab[x] for x in (pair.split(" ") if isinstance(pair, str) else pair))
         w = vocab["".join(pair.split(" ") if isinstance(pair, str) else pair)]
         if a.born[w] >= 0:
             raise ValueError(f"two merges make the token {a.labels[w]!r}")
         if a.follows(u, v, n):
-            a.arcs[a.labels[w]] = w
+            arcs[a.labels[w]] = w
         a.left[w], a.right[w], a.born[w] = u, v, n
         a.cut.setdefault((u, v), n)
         if u == v:  # three in a row merge from the left
             a.cut.setdefault((u, w), n)
     for text, i in special.items():
         a.labels[i] = text.encode()
-    a.longest = max(map(len, a.arcs))
+    for start in sorted({label[:n] for label in arcs for n in range(1, len(label) + 1)}, key=len):
+        before = a.reach.get(start[:-1], -1)
+        token = a.reach[start] = arcs.get(start, before)
+        if start in arcs:
+            a.shorter[token] = before
     return a
 
 
@@ -168,14 +217,11 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vars(compile_vocabulary(vocabulary)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Automaton(**shared.value | {"known": {}, "pairs": {}})  # what a task remembers goes with it
-        split = regex.compile(SPLIT)
-        names = "|".join(map(regex.escape, sorted(automaton.special, key=len, reverse=True)))
-        special = regex.compile(f"({names})") if names else None
+        encoder = Encoder(Automaton(**shared.value | {"pairs": {}}))  # what a task remembers goes with it
         for batch in batches:
             for at in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(at, _ROWS)
-                rows = [np.array(automaton.encode(t or "", split, special), np.int32) for t in part.column(1).to_pylist()]
+                rows = [np.array(encoder.encode(t or ""), np.int32) for t in part.column(1).to_pylist()]
                 offsets = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(rows), pa.int32()))],

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from eddyline.llm.bpe import decode, encode
+from eddyline.llm.bpe import Recent, decode, encode
 from eddyline.llm.language_model import score_texts
 from eddyline.llm.licences import licence_scan
 from eddyline.llm.near_dedup import components, near_copies
@@ -171,6 +171,14 @@ def test_tokens_equal_the_tokenizers_library(spark):
         assert got[i].ids == ids and got[i].text == library.decode(ids, skip_special_tokens=False)
 
 
+def test_frequent_words_stay_remembered():
+    made = []
+    words = Recent(lambda word: made.append(word) or [len(word)], size=3)
+    for i in range(20):
+        assert words["often"] == [5] and words[f"rare{i}"] == [len(f"rare{i}")]
+    assert made.count("often") == 1
+
+
 def test_pipeline_keeps_one_clean_text(spark, tmp_path):
     # the insult "blorgwit" and its labels are made up for the test
     rng = random.Random(9)
