@@ -5,28 +5,32 @@ twice in the corpus, and a failure arc, with a weight, to the state that knows s
 over a text carries the state along and adds up log-probabilities.
 
 Words and word pairs are counted over the whole corpus, and the tables of both grow with it; nothing
-of them is held in one place. Texts are scored in blocks of bounded size. Each block gets
+of them is held in one place. Texts are scored in blocks of bounded size. Each block asks for
 the counts of its own words and pairs and compiles the part of the automaton that it can reach.
+
+Most pairs of a block are rare, so there are nearly as many as words in the corpus. Blocks therefore send
+sorted hashes, a few bytes for each pair, and get back numbers in the same order, without the pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.llm.text import SPACED_WORDS, hashed_words, mix
-from eddyline.workspace import stored
 
 LEAST = 2  # times a word must have followed another for an arc
-DISCOUNT = 0.5  # what each arc leaves to the failure arc
+DISCOUNT = 0.5  # what each arc leaves to the failure arc; sums of it are sent doubled, as whole numbers
 BLOCK_BYTES = 16 << 20
 END = np.uint64(1)  # the token that ends every text; the next one starts in its state
-_HELD_WORDS = 1 << 21  # tokens of a block that are gathered before their pairs are counted
+_ASKED = "block int, part int, keys binary, numbers binary"
+_ANSWERED = "block int, part int, numbers binary"
 
 
 def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,30 +51,75 @@ def _before(words: np.ndarray) -> np.ndarray:
     return np.concatenate([[END], words[:-1]])
 
 
-def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with their blocks to the distinct pairs of each block and how often training texts hold them."""
-    def counted(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        b, training = (np.concatenate(x) for x in zip(*parts))
-        a = _before(b)
-        _, first, place = np.unique(mix(a) + b, return_index=True, return_inverse=True)
-        n = np.bincount(place, training, len(first)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(first), block, np.int32)), pa.array(a[first].view(np.int64)),
-                                           pa.array(b[first].view(np.int64)), pa.array(n)], ["block", "a", "b", "c"])
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with all their first bytes together, then all second ones and so on, which compresses well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    held: dict[int, list] = {}
-    for batch in batches:
-        for at in range(0, batch.num_rows, 2048):
-            part = batch.slice(at, 2048)
-            owner, training = part.column(0).to_numpy(), part.column(1).to_numpy(zero_copy_only=False)
-            texts = part.column(3).cast(pa.binary())
-            for block in np.unique(owner).tolist():
-                mine = owner == block
-                words, bounds = tokens(texts.filter(pa.array(mine)).to_pylist())
-                held.setdefault(block, []).append((words, np.repeat(training[mine], np.diff(bounds)).astype(np.float64)))
-            if sum(len(w) for parts in held.values() for w, _ in parts) >= _HELD_WORDS:
-                yield from (counted(*x) for x in held.items())
-                held = {}
-    yield from (counted(*x) for x in held.items())
+
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+@dataclass
+class Block:
+    """The tokens of a block of texts."""
+
+    tokens: np.ndarray
+    bounds: np.ndarray  # where each text begins and ends
+    training: np.ndarray  # 1 for each token of a training text, else 0
+
+    @staticmethod
+    def of(texts: pa.Table) -> Block:
+        read, size = [], [np.zeros(1, np.int64)]
+        for batch in texts.select(["text"]).to_batches(max_chunksize=2048):
+            words, bounds = tokens(batch.column(0).cast(pa.binary()).to_pylist())
+            read.append(words)
+            size.append(np.diff(bounds))
+        bounds = np.cumsum(np.concatenate(size))
+        training = np.repeat(texts.column("training").to_numpy().astype(np.float64), np.diff(bounds))
+        return Block(np.concatenate(read) if read else np.zeros(0, np.uint64), bounds, training)
+
+    def pairs(self) -> tuple[np.ndarray, ...]:
+        """Hashes of the distinct pairs, their two words, how often training texts hold them, and which pair ends at each token."""
+        before = _before(self.tokens)
+        pairs, first, place = np.unique(mix(before) + self.tokens, return_index=True, return_inverse=True)
+        count = np.bincount(place, self.training, len(pairs)).astype(np.int64)
+        return pairs, before[first], self.tokens[first], count, place
+
+
+def _asked(block: int, parts: int, keys: np.ndarray, *numbers: np.ndarray) -> pa.Table:
+    """A block's sorted keys and their numbers, cut into the parts in which the whole corpus is summed up."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    start = np.flatnonzero(np.diff(part, prepend=-1))
+    cuts = list(zip(start, [*start[1:], len(keys)]))
+    return pa.table({"block": pa.array(np.full(len(start), block, np.int32)), "part": pa.array(part[start]),
+                     "keys": pa.array([_packed(keys[i:j]) for i, j in cuts], pa.binary()),
+                     "numbers": pa.array([_packed(np.stack([n[i:j] for n in numbers])) for i, j in cuts], pa.binary())})
+
+
+def _summed(asked: DataFrame, answer: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Add up the numbers of each key over all blocks and answer each block in the order of its keys.
+
+    ``answer`` gets the sums and which keys are met for the first time, and returns what is sent.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        keys = [_unpacked(k, np.uint64) for k in table.column("keys").to_pylist()]
+        ends = np.cumsum([len(k) for k in keys])
+        numbers = np.concatenate([_unpacked(n).reshape(-1, len(k)) for n, k in zip(table.column("numbers").to_pylist(), keys)], axis=1)
+        distinct, at, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        first = np.zeros(len(place), np.int64)
+        first[at] = 1
+        sums = np.stack([np.bincount(place, n, len(distinct)).astype(np.int64)[place] for n in numbers])
+        answers = np.split(answer(sums, first), ends[:-1], axis=1)
+        return table.select(["block", "part"]).append_column("numbers", pa.array(map(_packed, answers), pa.binary()))
+
+    return asked.groupBy("part").applyInArrow(run, _ANSWERED)
+
+
+def _answers(replies: pa.Table, rows: int) -> np.ndarray:
+    """What a block was answered, in the order of its keys."""
+    parts = replies.sort_by("part").column("numbers").to_pylist()
+    return np.concatenate([np.zeros((rows, 0), np.int64), *(_unpacked(p).reshape(rows, -1) for p in parts)], axis=1)
 
 
 @dataclass
@@ -89,9 +138,8 @@ class Automaton:
         at = np.searchsorted(table, keys)
         return np.where(np.append(table, 0)[at] == keys, at, len(table)) if len(table) else np.zeros(len(keys), np.int64)
 
-    def read(self, words: np.ndarray) -> np.ndarray:
-        """What each word adds. As a state is the last word read, all steps are looked up at once."""
-        before = _before(words)
+    def read(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """What each word adds after the one before it. As a state is the last word read, all steps are looked up at once."""
         arc = self.find(self.arcs, mix(before) + words)
         failed = self.failure[self.find(self.words, before)] + self.alone[self.find(self.words, words)]
         return np.where(arc < len(self.arcs), self.weights[arc], failed)
@@ -122,8 +170,7 @@ def score_texts(docs: DataFrame, training: Column, block_bytes: int = BLOCK_BYTE
 
     A word never seen is one outcome, with the probability that absolute discounting leaves for it.
     """
-    examples = docs.filter(training).select("text")
-    counts = stored(examples.mapInArrow(_word_counts, "word long, c long").groupBy("word").agg(F.sum("c").alias("c")), "word-counts")
+    counts = docs.filter(training).select("text").mapInArrow(_word_counts, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
     size = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v"),
                       F.count(F.when(F.col("c") == 1, 1)).alias("once"), F.count(F.when(F.col("c") == 2, 1)).alias("twice")).first()
     n, v = size["n"], size["v"]
@@ -136,51 +183,45 @@ def score_texts(docs: DataFrame, training: Column, block_bytes: int = BLOCK_BYTE
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
     texts = docs.select(block.alias("block"), F.coalesce(training, F.lit(False)).alias("training"), "doc_id", "text").repartition(blocks, "block")
 
-    # a pair has one row for each block that holds it, so its count and where it is needed come out of one shuffle
-    pair = Window.partitionBy("a", "b")
-    pairs = stored(texts.mapInArrow(_block_pairs, "block int, a long, b long, c long")
-                   .select("block", "a", "b", F.sum("c").over(pair).alias("c"), F.row_number().over(pair.orderBy("block")).alias("nth"))
-                   .filter(F.col("c") >= LEAST), "word-pairs")
-    followed = pairs.filter("nth = 1").groupBy(F.col("a").alias("word")).agg(F.sum(F.col("c") - DISCOUNT).alias("followed"))
-    known = stored(counts.join(followed, "word", "left"), "word-states")
-
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owner = batch.column(0).to_numpy()
-            for b in np.unique(owner):
-                part = batch.column(3).cast(pa.binary()).filter(pa.array(owner == b)).to_pylist()
-                w = np.unique(np.append(tokens(part)[0], END)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(w), b, np.int32)), pa.array(w)], ["block", "word"])
-
-    # all columns are passed on, so that the texts are shuffled once for this and for the scores
-    words = texts.mapInArrow(needed, "block int, word long").distinct().join(known, "word")
-    nothing = F.lit(None)
-    model = words.select("block", F.col("word").alias("a"), nothing.cast("long").alias("b"), "c", F.coalesce("followed", F.lit(0.0)).alias("followed")).unionByName(
-        pairs.select("block", "a", "b", "c", nothing.cast("double").alias("followed")))
+    def ask_pairs(table: pa.Table) -> pa.Table:
+        pairs, _, _, count, _ = Block.of(table).pairs()
+        return _asked(table.column("block")[0].as_py(), blocks, pairs, count)
+
+    def ask_words(left: pa.Table, right: pa.Table) -> pa.Table:
+        _, a, b, count, _ = Block.of(left).pairs()
+        words, place = np.unique(np.append(b, END), return_inverse=True)
+        count = np.bincount(place, np.append(count, 0), len(words)).astype(np.int64)
+        c, first = np.divmod(_answers(right, 1)[0], 2)
+        arc = (c > 0) & (first == 1)  # one of the blocks that hold an arc adds it to its word
+        followed = np.bincount(np.searchsorted(words, a[arc]), 2 * c[arc] - 1, len(words)).astype(np.int64)
+        return _asked(left.column("block")[0].as_py(), blocks, words, count, followed)
+
+    # every step takes all columns of the texts, so that they are shuffled once for all
+    by_block = texts.groupBy("block")
+    pairs = _summed(by_block.applyInArrow(ask_pairs, _ASKED), lambda c, first: np.where(c >= LEAST, 2 * c + first, 0))
+    words = _summed(by_block.cogroup(pairs.groupBy("block")).applyInArrow(ask_words, _ASKED), lambda sums, _: sums)
+    model = pairs.withColumn("of", F.lit("pairs")).unionByName(words.withColumn("of", F.lit("words")))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        a, c, followed = (right.column(x).to_numpy() for x in ("a", "c", "followed"))
-        a, is_word = a.view(np.uint64), np.asarray(right.column("b").is_null())
-        b = right.column("b").fill_null(0).to_numpy().view(np.uint64)
-        order = np.flatnonzero(is_word)[np.argsort(a[is_word])]
-        arc = np.flatnonzero(~is_word)
-        _, once = np.unique(mix(a[arc]) + b[arc], return_index=True)
-        arc = arc[once]
-        seen = np.append(c[order], 0)
-        alone = np.log10(np.append(np.maximum(c[order] - discount, 0.1) / max(n, 1), unseen))
-        automaton = compile_automaton(a[order], c[order], followed[order], alone, a[arc], b[arc], c[arc])
-        out = []
-        for batch in left.to_batches(max_chunksize=512):
-            read, bounds = tokens(batch.column(3).cast(pa.binary()).to_pylist())
-            count = seen[automaton.find(automaton.words, read)]
-            total = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]) if len(bounds) > 1 else x)
-            out.append(pa.table({
-                "doc_id": batch.column(2), "n_tokens": pa.array(np.diff(bounds).astype(np.int64)), "n_known": total((count > 0).astype(np.int64)),
-                "train_tokens": pa.array(np.full(batch.num_rows, n, np.int64)),
-                "base_score": total(np.log10((count + 1) / (n + v + 1))), "score": total(automaton.read(read))}))
-        return pa.concat_tables(out) if out else empty
+        if not left.num_rows:
+            return empty
+        held = Block.of(left)
+        _, a, b, _, place = held.pairs()
+        words = np.unique(np.append(b, END))
+        c, twice_followed = _answers(right.filter(pc.field("of") == "words"), 2)
+        pair = _answers(right.filter(pc.field("of") == "pairs"), 1)[0] // 2
+        known, arc = c > 0, pair > 0
+        words, c, followed = words[known], c[known], twice_followed[known] / 2
+        alone = np.log10(np.append(np.maximum(c - discount, 0.1) / max(n, 1), unseen))
+        automaton = compile_automaton(words, c, followed, alone, a[arc], b[arc], pair[arc])
+        count = np.append(c, 0)[automaton.find(words, b)]
+        total = lambda x: pa.array(np.add.reduceat(x[place], held.bounds[:-1]))  # from distinct steps to whole texts
+        return pa.table({
+            "doc_id": left.column("doc_id"), "n_tokens": pa.array(np.diff(held.bounds)), "n_known": total((count > 0).astype(np.int64)),
+            "train_tokens": pa.array(np.full(left.num_rows, n, np.int64)),
+            "base_score": total(np.log10((count + 1) / (n + v + 1))), "score": total(automaton.read(a, b))})
 
     empty = pa.table({k: pa.array([], t) for k, t in [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                                                       ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]})
-    return texts.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
+    return by_block.cogroup(model.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -5,12 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from eddyline.llm.bpe import Recent, decode, encode
-from eddyline.llm.language_model import score_texts
+from eddyline.llm.language_model import _asked, _unpacked, score_texts
 from eddyline.llm.licences import licence_scan
 from eddyline.llm.near_dedup import components, near_copies
 from eddyline.llm.quality import quality_scores
@@ -125,6 +126,14 @@ def test_language_model_equals_brute_force(spark, block_bytes):
         assert r.base_score == pytest.approx(sum(np.log10((one[w] + 1) / (n + len(one) + 1)) for w in text[1:]))
 
 
+def test_few_bytes_are_sent_for_each_word_pair():
+    pairs = np.unique(np.random.default_rng(3).integers(0, 1 << 64, 1_000_000, np.uint64))
+    asked = _asked(0, 8, pairs, np.ones(len(pairs), np.int64))
+    keys, numbers = (asked.column(c).to_pylist() for c in ("keys", "numbers"))
+    assert len(keys) == 8 and (np.concatenate([_unpacked(k, np.uint64) for k in keys]) == pairs).all()
+    assert sum(len(pa.compress(x, "lz4", asbytes=True)) for x in keys + numbers) < 7 * len(pairs)
+
+
 def test_disguised_words_score_as_toxic_on_held_out_rows(spark):
     # "blorgwit" is a made-up insult; the disguises are made up for the test
     rng = random.Random(6)
