rack_alert_power: power readings are shuffled once, and warnings order only needed columns

Symptom: rack_alert_power shuffled far more data than it read.
Evidence: Power readings were shuffled for sums by second, again for sums by time, and again for the join with the alerts. Above 2 million readings, every column of the table was also shuffled and stored to find heat warnings.
Fix: Readings are shuffled once by the keys of the join and summed up there. Heat warnings select the columns they need before readings are put in order. Nothing new is broadcast.
Effect: at 1 GB of input CPU 942 -> 865 s, shuffle 5.28 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.69 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 570 -> 793 MB; at 6 GB of input CPU 4108 -> 3485 s, shuffle 34.41 -> 23.48 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 4.16 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 976 -> 821 s, shuffle 5.24 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.70 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 570 -> 891 MB.

@@ -36,11 +36,12 @@ def heat_warnings(df: DataFrame, time_col: str = "arrival_ts", threshold: float
     """Pairs of consecutive readings of a rack, both temperatures at or above ``threshold``.
 
     Readings are ordered by (``time_col``, ``reading_id``) over all kinds, so a power
-    reading or a cooler one in between breaks a pair; pairs overlap.
+    reading or a cooler one in between breaks a pair; pairs overlap. Only the columns that a
+    warning needs are ordered, as long inputs are stored on the way with all columns they have.
     """
-    d = df.filter(F.col("kind").isNotNull())
     hot = is_temperature() & (F.col("temperature") >= threshold)
-    pairs = patterns.consecutive_pairs(d, ["rack_id"], [time_col, "reading_id"], time_col, hot,
+    d = df.filter(F.col("kind").isNotNull()).select("rack_id", "reading_id", time_col, "temperature", hot.alias("hot"))
+    pairs = patterns.consecutive_pairs(d, ["rack_id"], [time_col, "reading_id"], time_col, F.col("hot"),
                                        within_us, ["reading_id", "temperature"], stats=stats)
     return pairs.select("rack_id", F.col("lag1_reading_id").alias("first_id"),
                         F.col("reading_id").alias("second_id"), F.col(time_col).alias("warning_ts"),

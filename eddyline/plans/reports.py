@@ -73,18 +73,19 @@ def power_before(alerts: DataFrame, power: DataFrame, seconds: int = 60) -> Data
 
     Readings are summed up per second first. An alert takes the whole seconds within its span from
     those sums, and single times only from the two seconds at its ends. So its work is bounded
-    however many readings a rack sends, and a busy rack is spread over its seconds.
+    however many readings a rack sends, and a busy rack is spread over its seconds. Readings are
+    shuffled once, the way the join needs them, and summed up where they arrive.
     """
-    at, second = F.unix_micros("arrival_ts"), F.floor(F.unix_micros("arrival_ts") / SECOND)
-    sums = [F.count("power").alias("n"), F.sum("power").alias("total"), F.max("power").alias("top")]
-    by_time = power.groupBy("rack_id", second.alias("second"), at.alias("at")).agg(*sums)
-    by_second = power.groupBy("rack_id", second.alias("second"), F.lit(None).cast("long").alias("at")).agg(*sums)
-    parts = by_second.unionByName(by_time).withColumn("whole", F.col("at").isNull())
+    keys, at = ["rack_id", "second", "whole"], F.unix_micros("arrival_ts")
+    # each reading counts for its second, where "at" is null, and for its exact time
+    timed = power.select("rack_id", F.floor(at / SECOND).alias("second"), "power", F.explode(F.array(at, F.lit(None).cast("long"))).alias("at"))
+    parts = timed.withColumn("whole", F.col("at").isNull()).repartition(*keys).groupBy(*keys, "at").agg(
+        F.count("power").alias("n"), F.sum("power").alias("total"), F.max("power").alias("top"))
     end = F.unix_micros("alert_ts")
     first, last = F.floor((end - seconds * SECOND) / SECOND), F.floor(end / SECOND)
     asked = (alerts.withColumn("second", F.explode(F.sequence(first, last)))
              .withColumn("whole", (F.col("second") > first) & (F.col("second") < last)))
-    found = asked.join(parts.filter("at IS NOT NULL OR whole"), ["rack_id", "second", "whole"], "left")
+    found = asked.join(parts, keys, "left")
     inside = F.col("whole") | F.col("at").between(end - seconds * SECOND, end)
     n = F.coalesce(F.sum(F.when(inside, F.col("n"))), F.lit(0))
     return found.groupBy(alerts.columns).agg(

@@ -4,7 +4,8 @@ import datetime
 
 import pytest
 
-from eddyline.plans import reports
+from eddyline.operators import patterns
+from eddyline.plans import racks, reports
 from tests.tables import BASE_MS, ts, write
 
 T = BASE_MS
@@ -35,6 +36,28 @@ def test_power_counts_to_the_microsecond_at_both_ends(spark):
     assert got == [(1, 4, 4.0, 9.0), (2, 0, None, None)]
 
 
+def test_power_readings_are_shuffled_once(spark):
+    rows = [(1, ts(T - 1000), 2.0), (1, ts(T - 1000), 2.0), (1, ts(T - 30_000), None), (1, None, 5.0), (None, ts(T), 7.0)]
+    power = spark.createDataFrame(rows, "rack_id int, arrival_ts timestamp, power double")
+    alerts = spark.createDataFrame([(1, 11, 12, ts(T)), (None, 21, 22, ts(T)), (1, 31, 32, None)], "rack_id int, first_warning_id long, second_warning_id long, alert_ts timestamp")
+    got = reports.power_before(alerts, power)
+    # one for readings, one for alerts and one for the totals of each alert
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    assert sorted(map(tuple, got.select("second_warning_id", "power_readings", "mean_power", "max_power").collect())) == [(12, 2, 2.0, 2.0), (22, 0, None, None)]
+
+
+def test_heat_warnings_order_only_the_columns_they_need(spark):
+    rows = [(i, 1, "Temperature" if i != 3 else None, 100.0 + i, 1.0, ts(T), ts(T + 1000 * i)) for i in range(5)]
+    readings = spark.createDataFrame(rows, "reading_id long, rack_id int, kind string, temperature double, power double, event_ts timestamp, arrival_ts timestamp")
+    ordered = []
+    lags = patterns.keyed_lags
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(patterns, "keyed_lags", lambda df, *args, **kwargs: ordered.append(df.columns) or lags(df, *args, **kwargs))
+        got = sorted((r.first_id, r.second_id, r.mean_temperature) for r in racks.heat_warnings(readings).collect())
+    assert got == [(0, 1, 100.5), (1, 2, 101.5), (2, 4, 103.0)]
+    assert not {"power", "event_ts", "kind"} & set(ordered[0])
+
+
 def test_words_of_the_day(spark, tmp_path):
     sent = [b"Ann,3,%d" % T, b"Ann,3,%d" % T, b" ann ,2,%d,more" % T, b"bob,5,%d" % T, b"b\xffd,99,%d" % T, b"cid,1.5,%d" % T, b"dan,7", b",9,%d" % T, None,
             b"ann,4,%d" % (T + DAY), b"eve,-4,%d" % (T + DAY), b"bob,1\n,%d" % T]
